@@ -1,0 +1,123 @@
+"""Warehouse tables stored as versioned Parquet folders.
+
+Parquet has no in-place update, and overwriting a folder that the same plan
+reads from is refused. A table is therefore a folder of immutable versions
+plus a small commit log:
+
+    <root>/<table>/data/<version>-<token>/   one complete copy of the table
+    <root>/<table>/_commits/                 one Parquet row per commit
+
+A writer puts the new copy in a fresh folder, then appends its commit row;
+readers take the highest committed version. A crash before the commit leaves
+an unreferenced folder and the table unchanged. Nothing is ever deleted or
+overwritten, which also makes a stream's replayed batch detectable: commits
+record the stream batch they came from. One writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from ordermart.operators.combine import upsert as upsert_rows
+
+COMMIT_SCHEMA = StructType([
+    StructField("version", LongType(), False),
+    StructField("data_path", StringType(), False),
+    StructField("committed_at", TimestampType(), False),
+    StructField("writer", StringType(), True),
+    StructField("batch_id", LongType(), True),
+    StructField("note", StringType(), True),
+])
+
+
+class TableStore:
+    """Versioned tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
+
+    def commits(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(name))
+        except AnalysisException:
+            return None
+
+    def head(self, name: str):
+        """The latest commit row of a table, or None when it has none."""
+        log = self.commits(name)
+        if log is None:
+            return None
+        return log.orderBy(F.col("version").desc()).limit(1).first()
+
+    def exists(self, name: str) -> bool:
+        return self.head(name) is not None
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        head = self.head(name)
+        if head is None:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(head["data_path"])
+
+    def committed_batch(self, name: str, writer: str, batch_id: int) -> bool:
+        """True when ``writer`` already committed stream batch ``batch_id``."""
+        log = self.commits(name)
+        if log is None:
+            return False
+        return log.filter((F.col("writer") == writer) & (F.col("batch_id") >= batch_id)).limit(1).count() > 0
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+              writer: str | None = None, batch_id: int | None = None, note: str | None = None,
+              sort_within: Sequence[str] = ()) -> str:
+        """Write ``df`` as the table's next version and commit it; returns its folder."""
+        head = self.head(name)
+        version = 1 if head is None else head["version"] + 1
+        data_path = f"{self.root}/{name}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(data_path)
+        row = (version, data_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), writer, batch_id, note)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self._commits_path(name))
+        return data_path
+
+    def upsert(self, name: str, updates: DataFrame, keys: Sequence[str], **kw) -> str:
+        """Replace rows by key (type 1), inserting new keys; creates the table if absent."""
+        if self.exists(name):
+            target = self.read(name)
+            new = upsert_rows(target, updates.select(*target.columns), keys)
+        else:
+            new = updates
+        return self.write(name, new, **kw)
+
+    def replace_units(self, name: str, rebuilt: DataFrame, changed_units: DataFrame,
+                      unit_cols: Sequence[str], **kw) -> str:
+        """Replace every row of the changed units with their rebuilt rows.
+
+        Rows of units outside ``changed_units`` are kept as they are; a changed
+        unit with no rebuilt rows ends up with none.
+        """
+        if self.exists(name):
+            target = self.read(name)
+            kept = target.join(changed_units.select(*unit_cols).distinct(), on=list(unit_cols),
+                               how="left_anti")
+            new = kept.unionByName(rebuilt.select(*target.columns))
+        else:
+            new = rebuilt
+        return self.write(name, new, **kw)
