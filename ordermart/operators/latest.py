@@ -37,3 +37,16 @@ def latest_with_ties(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame
         .filter(F.col(time) == F.col("_latest"))
         .drop("_latest")
     )
+
+
+def latest_by_aggregate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order_by`` values (all ascending, non-null).
+
+    Unlike a window, ``max_by`` is combined map-side before the shuffle, so a
+    key that holds a large share of the rows costs one partial row per task
+    rather than a single oversized window partition.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), F.struct(*order_by)).alias("_latest"))
+    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
