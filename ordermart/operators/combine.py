@@ -36,11 +36,14 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], order_by: Sequence[C
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows that share a key with an update, insert the rest.
 
+    Keys match null-safely, so a null key part is a value like any other.
     ``updates`` must already hold one row per key. Running it twice with the
     same updates gives the same table as once.
     """
     updates = updates.select(*target.columns)
-    kept = target.join(updates.select(*keys), on=list(keys), how="left_anti")
+    incoming = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    same_key = [target[k].eqNullSafe(incoming[f"_u_{k}"]) for k in keys]
+    kept = target.join(incoming, on=same_key, how="left_anti")
     return kept.unionByName(updates)
 
 

@@ -43,6 +43,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, object] = {}
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -54,11 +55,16 @@ class TableStore:
             return None
 
     def head(self, name: str):
-        """The latest commit row of a table, or None when it has none."""
-        log = self.commits(name)
-        if log is None:
-            return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+        """The latest commit row of a table, or None when it has none.
+
+        Read from the commit log once per table, then kept up to date by this
+        instance's own writes (one writer per table).
+        """
+        if name not in self._heads:
+            log = self.commits(name)
+            self._heads[name] = None if log is None else \
+                log.orderBy(F.col("version").desc()).limit(1).first()
+        return self._heads[name]
 
     def exists(self, name: str) -> bool:
         return self.head(name) is not None
@@ -93,8 +99,9 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(data_path)
         row = (version, data_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), writer, batch_id, note)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self._commits_path(name))
+        commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        self._heads[name] = commit.first()
         return data_path
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str], **kw) -> str:
@@ -116,7 +123,7 @@ class TableStore:
         if self.exists(name):
             target = self.read(name)
             kept = target.join(changed_units.select(*unit_cols).distinct(), on=list(unit_cols),
-                               how="left_anti")
+                               how="left_anti").select(*target.columns)
             new = kept.unionByName(rebuilt.select(*target.columns))
         else:
             new = rebuilt
