@@ -36,16 +36,20 @@ def fact_key(df: DataFrame, grain: Sequence[str], out: str = "fact_key",
 
     With ``unique_grain=True`` the caller guarantees one row per grain and the
     key is the grain hash alone, with no shuffle. Otherwise rows are grouped
-    by grain (one shuffle on the grain) and repeated grains get ``-<n>``.
+    by grain (one shuffle on the grain); repeated grains get ``-<n>``, the
+    ordinal ordered by two independent hashes of the remaining columns
+    (64 + 32 bits), so identical copies are interchangeable and different
+    rows of one grain get a fixed order. Count and ordinal share one window
+    specification, so Spark computes both in a single sorted pass.
     """
     base = grain_hash(grain)
     if unique_grain:
         return df.withColumn(out, base)
-    rest = [c for c in df.columns if c not in grain and c != out]
-    w = Window.partitionBy(*grain)
-    ordered = w.orderBy(encode_values(rest))
+    rest = [c for c in df.columns if c not in grain and c != out] or list(grain)
+    ordered = Window.partitionBy(*grain).orderBy(F.xxhash64(*rest), F.hash(*rest))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_n = (
-        df.withColumn("_n", F.count(F.lit(1)).over(w))
+        df.withColumn("_n", F.count(F.lit(1)).over(whole))
         .withColumn("_ord", F.row_number().over(ordered))
     )
     key = F.when(F.col("_n") == 1, base).otherwise(

@@ -119,7 +119,7 @@ def top_products_by_completed_units(order_item: DataFrame, k: int = 20) -> DataF
 
 
 def approx_distinct_orders_by_facility_day(order_header: DataFrame, order_item_ship_group: DataFrame,
-                                           exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
+                                           exact_below: int = 200, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct orders per fulfilling facility and entry day.
 
     A HyperLogLog sketch per group is merged map-side, so no order id is
