@@ -149,7 +149,7 @@ def pivot_order_adjustments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_adjustment_fact_frame(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return order_adjustment_fact(src.order_status, src.order_adjustment)
 
 

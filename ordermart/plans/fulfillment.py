@@ -296,19 +296,19 @@ def completed_events_in_window_job(spark: SparkSession, folder: str) -> DataFram
 
 def daily_fulfilled_units_by_facility_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return daily_fulfilled_units_by_facility(src.order_header, src.order_item, src.order_status,
                                              src.order_item_ship_group, src.order_adjustment)
 
 
 def completed_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return completed_fulfillment_fact(*_fact_sources(Sources(spark, folder)))
+    return completed_fulfillment_fact(*_fact_sources(Sources(spark, folder, colocate_orders=True)))
 
 
 def cancelled_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return cancelled_fulfillment_fact(*_fact_sources(Sources(spark, folder)))
+    return cancelled_fulfillment_fact(*_fact_sources(Sources(spark, folder, colocate_orders=True)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), used

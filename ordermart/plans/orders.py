@@ -166,7 +166,7 @@ def order_cycle_time_by_channel_job(spark: SparkSession, folder: str) -> DataFra
 
 def cancellation_rate_by_facility_month_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return cancellation_rate_by_facility_month(src.order_header, src.order_item, src.order_item_ship_group)
 
 
@@ -176,7 +176,7 @@ def order_status_funnel_daily_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def open_items_aging_job(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return open_items_aging(src.order_header, src.order_item, src.order_status, src.order_item_ship_group,
                             MID_2025)
 

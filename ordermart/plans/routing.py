@@ -144,7 +144,7 @@ def brokering_latency_by_facility_job(spark: SparkSession, folder: str) -> DataF
 
 
 def ship_group_brokering_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return ship_group_brokering_mismatch(src.order_item, src.order_item_ship_group, src.order_facility_change)
 
 

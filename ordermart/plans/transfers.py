@@ -133,7 +133,7 @@ def transfer_order_item_fact(order_header: DataFrame, order_item: DataFrame, ord
 
 def transfer_item_terminal_events_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return transfer_item_terminal_events(src.order_header, src.order_item, src.order_status)
 
 
@@ -144,7 +144,7 @@ def transfer_item_creation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_order_item_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    src = Sources(spark, folder)
+    src = Sources(spark, folder, colocate_orders=True)
     return transfer_order_item_fact(src.order_header, src.order_item, src.order_status,
                                     src.order_item_ship_group)
 

@@ -34,16 +34,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Tables whose rows belong to one order; joins between them can share one partitioning.
+ORDER_KEYED = ("order_header", "order_item", "order_status", "order_adjustment", "order_item_ship_group",
+               "order_facility_change")
+
+
 class Sources:
-    """Lazy access to the source tables of one folder: ``src.order_status``."""
+    """Lazy access to the source tables of one folder: ``src.order_status``.
+
+    With ``colocate_orders=True`` every order-keyed table is hash-partitioned
+    by ``order_id`` as it is read, and joins on ``order_id`` plus further keys
+    (item, ship group) are allowed to reuse that partitioning. A job joining
+    several order tables on different key sets then shuffles each table once
+    instead of once per join. Orders are small, so no partition is oversized.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, colocate_orders: bool = False):
         self.spark = spark
         self.folder = folder
+        self.colocate_orders = colocate_orders
+        if colocate_orders:
+            spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            if self.colocate_orders and name in ORDER_KEYED:
+                df = df.repartition("order_id")
+            return df
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
