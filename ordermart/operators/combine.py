@@ -54,3 +54,20 @@ def null_safe_keys(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Co
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond if cond is not None else F.lit(True)
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One value per key where the source allows several: the smallest, so the pick is repeatable."""
+    return df.groupBy(*keys).agg(F.min(value).alias(value))
+
+
+def unique_lookup(df: DataFrame, other: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Left-join the single ``value`` of ``other`` per key; null when none, an error when several.
+
+    ``other`` is reduced to one row per key first (count and smallest value),
+    so the join never repeats rows of ``df``.
+    """
+    per_key = other.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_v"))
+    checked = per_key.select(*keys, F.when(F.col("_n") > 1, F.raise_error(
+        F.concat(F.lit(f"several {value} for one key: "), F.col("_v")))).otherwise(F.col("_v")).alias(out))
+    return df.join(checked, on=list(keys), how="left")

@@ -121,3 +121,32 @@ postal_code string, address1 string
 ENUMERATION_DIMENSION = """
 enum_id string, enum_type_id string, enum_code string, description string, enum_name string
 """
+
+RETURN_ITEM_FACT = """
+return_item_fact_id string, order_type_id string, order_name string, external_id string,
+sales_channel_enum_id string, order_date timestamp, order_entry_date timestamp, priority string,
+order_origin_facility_id string, product_store_id string, order_org_city string,
+order_org_postal_code string, order_org_country_geo_id string, order_org_state_province_geo_id string,
+order_org_municipality_geo_id string, order_org_longitude double, order_org_latitude double,
+return_id string, return_item_seq_id string, external_return_id string, data_source_id string,
+return_date timestamp, return_entry_date timestamp, return_type_id string, return_status_id string,
+return_refunded_total decimal(24,4), destination_facility_id string, employee_id string,
+created_by_user_login string, return_channel_enum_id string, return_item_status_id string,
+return_item_received_date timestamp, return_item_completed_date timestamp, return_price decimal(24,4),
+return_discount_amt decimal(24,4), total_tax_refund_amt decimal(24,4), return_shipping_amt decimal(24,4),
+return_item_description string, return_item_type_id string, return_reason_id string,
+received_quantity decimal(26,6), return_quantity decimal(26,6), received_by_user_login string,
+return_shipment_id string, product_id string, order_id string, order_item_seq_id string
+"""
+
+APPEASEMENT_FACT = """
+appeasement_fact_id string, order_type_id string, order_name string, external_id string,
+sales_channel_enum_id string, order_date timestamp, order_entry_date timestamp, priority string,
+order_origin_facility_id string, product_store_id string, order_org_city string,
+order_org_postal_code string, order_org_country_geo_id string, order_org_state_province_geo_id string,
+order_org_municipality_geo_id string, order_org_longitude double, order_org_latitude double,
+return_id string, external_return_id string, data_source_id string, return_date timestamp,
+return_entry_date timestamp, order_id string, comments string, description string, amount decimal(24,4),
+return_type_id string, destination_facility_id string, employee_id string, created_by_user_login string,
+return_channel_enum_id string, return_status_id string, return_refunded_total decimal(25,5)
+"""
