@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.codes import when_status, whole_number
 from ordermart.functions.dates import date_key
-from ordermart.operators.combine import enrich
+from ordermart.operators.combine import enrich, union_branches
 from ordermart.operators.keys import fact_key
 from ordermart.operators.slicing import cursor_slice
 from ordermart.schemas import TRANSFER_ORDER_ITEM_FACT, conform
@@ -111,14 +111,20 @@ def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status:
 
 
 def transfer_order_item_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
-                             order_item_ship_group: DataFrame, lo=None, hi=None) -> DataFrame:
+                             order_item_ship_group: DataFrame, lo=None, hi=None,
+                             shipment_receipt: DataFrame | None = None) -> DataFrame:
     """The transfer order item fact.
 
-    Rows are selected by closing time in ``lo``..``hi`` and enriched with the
-    item's creation events (searched without a window, so an item created
-    before the window still gets its date).
+    Listed items and, when receipts are given, products received without an
+    order line fill one table. Rows are selected by closing time in
+    ``lo``..``hi`` and enriched with the item's creation events (searched
+    without a window, so an item created before the window still gets its
+    date); manual rows have no item sequence and so never match.
     """
     base = transfer_items(order_header, order_item, order_status, order_item_ship_group)
+    if shipment_receipt is not None:
+        base = union_branches(base, transfer_manual_receipts(order_header, order_item, order_status,
+                                                             order_item_ship_group, shipment_receipt))
     if lo is not None or hi is not None:
         base = cursor_slice(base, "_closed_at", lo, hi)
     created = transfer_item_creation(order_status).drop("order_status_id")
@@ -129,6 +135,48 @@ def transfer_order_item_fact(order_header: DataFrame, order_item: DataFrame, ord
     return conform(keyed, TRANSFER_ORDER_ITEM_FACT)
 
 
+MANUALLY_ADDED = "Manually Added"
+
+
+def unlisted_receipts(shipment_receipt: DataFrame, order_item: DataFrame) -> DataFrame:
+    """Accepted quantity and last receipt time per order and product received without an order line."""
+    lines = order_item.select("order_id", "product_id").distinct()
+    receipts = shipment_receipt.filter(F.col("order_id").isNotNull() & F.col("order_item_seq_id").isNull())
+    return receipts.join(lines, on=["order_id", "product_id"], how="left_anti") \
+        .groupBy("order_id", "product_id").agg(F.sum("quantity_accepted").alias("received_quantity"),
+                                               F.max("datetime_received").alias("received_date"))
+
+
+def transfer_manual_receipts(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
+                             order_item_ship_group: DataFrame, shipment_receipt: DataFrame) -> DataFrame:
+    """Products received on a closed transfer without an order line.
+
+    Each is paired with every terminal order event and every ship group of
+    the order; ordered and shipped quantities are 0 and the item is marked
+    as manually added, with no item sequence.
+    """
+    orders = closed_transfers(order_header).select(
+        "order_id", "order_name", F.col("entry_date").alias("order_entry_date"),
+        F.col("status_id").alias("order_status"), "sales_channel_enum_id", "product_store_id",
+        "status_flow_id", "order_date", "external_id", "priority")
+    order_events = order_status.filter(F.col("status_id").isin(*CLOSED_ORDER)).select(
+        "order_id", F.col("status_id").alias("_oevent"), F.col("status_datetime").alias("_otime"),
+        F.col("status_user_login").alias("status_user_login_id"))
+    groups = order_item_ship_group.select("order_id", F.col("facility_id").alias("origin_facility_id"),
+                                          F.col("order_facility_id").alias("destination_facility_id"))
+    rows = unlisted_receipts(shipment_receipt, order_item).join(orders, on="order_id", how="inner") \
+        .join(order_events, on="order_id", how="inner").join(groups, on="order_id", how="inner")
+    o_done = when_status("_oevent", "ORDER_COMPLETED", "_otime")
+    o_cancel = when_status("_oevent", "ORDER_CANCELLED", "_otime")
+    return rows.withColumns({
+        "order_entry_date_dim_id": date_key("order_entry_date"), "order_date_dim_id": date_key("order_date"),
+        "order_completion_date": o_done, "order_completion_date_dim_id": date_key(o_done),
+        "order_cancellation_date": o_cancel, "order_cancellation_date_dim_id": date_key(o_cancel),
+        "order_item_status_id": F.lit(MANUALLY_ADDED), "ordered_quantity": F.lit(0).cast("bigint"),
+        "shipped_quantity": F.lit(0).cast("bigint"), "_closed_at": F.col("_otime"),
+    })
+
+
 # Jobs over a folder of source tables.
 
 def transfer_item_terminal_events_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,32 @@ def test_transfer_fact_shape(spark, folder):
     assert len(df.columns) == 40
     assert df.select("transfer_order_item_fact_id").distinct().count() == df.count()
     assert df.filter("order_completion_date is not null and order_cancellation_date is not null").count() == 0
+
+
+def test_manual_receipts(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+    T = dt.datetime
+    # Made-up transfer rows for the test: one listed product, one received without an order line.
+    header = spark.createDataFrame([("T1", "#T1", "ORDER_COMPLETED", "TRANSFER_ORDER", T(2024, 1, 1), T(2024, 1, 1))],
+                                   "order_id string, order_name string, status_id string, order_type_id string, "
+                                   "entry_date timestamp, order_date timestamp") \
+        .selectExpr("*", "cast(null as string) sales_channel_enum_id", "cast(null as string) product_store_id",
+                    "cast(null as string) status_flow_id", "cast(null as string) external_id",
+                    "cast(null as string) priority")
+    items = spark.createDataFrame([("T1", "00001", "P1")], "order_id string, order_item_seq_id string, product_id string")
+    status = spark.createDataFrame([("T1", None, "ORDER_COMPLETED", "u", T(2024, 1, 5))],
+                                   "order_id string, order_item_seq_id string, status_id string, "
+                                   "status_user_login string, status_datetime timestamp")
+    groups = spark.createDataFrame([("T1", "00001", "WH_1", "ST_1"), ("T1", "00002", "WH_1", "ST_2")],
+                                   "order_id string, ship_group_seq_id string, facility_id string, "
+                                   "order_facility_id string")
+    receipts = spark.createDataFrame([("T1", None, "P9", D("2.000000"), T(2024, 1, 4)),
+                                      ("T1", None, "P9", D("1.000000"), T(2024, 1, 6)),
+                                      ("T1", None, "P1", D("5.000000"), T(2024, 1, 4))],
+                                     "order_id string, order_item_seq_id string, product_id string, "
+                                     "quantity_accepted decimal(26,6), datetime_received timestamp")
+    rows = transfers.transfer_manual_receipts(header, items, status, groups, receipts).collect()
+    assert len(rows) == 2 and {r["destination_facility_id"] for r in rows} == {"ST_1", "ST_2"}
+    assert all(r["product_id"] == "P9" and r["received_quantity"] == D("3.000000") and
+               r["received_date"] == T(2024, 1, 6) and r["order_item_status_id"] == "Manually Added" for r in rows)
