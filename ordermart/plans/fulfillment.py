@@ -178,16 +178,73 @@ def _fact_base(order_header: DataFrame, order_item: DataFrame, order_status: Dat
     return base.withColumn("order_date_dim_id", date_key("order_date"))
 
 
+# Shipment statuses whose latest time each shipment milestone records.
+SHIPMENT_MILESTONES = {"shipment_input_date": "SHIPMENT_INPUT", "shipment_packed_date": "SHIPMENT_PACKED",
+                       "shipment_shipped_date": "SHIPMENT_SHIPPED"}
+SHIPPED = "SHIPMENT_SHIPPED"
+SALES_SHIPMENT = "SALES_SHIPMENT"
+
+
+def shipment_milestones(shipment_status: DataFrame) -> DataFrame:
+    """Latest time of each shipment status per shipment."""
+    return status_milestones(shipment_status, ["shipment_id"], SHIPMENT_MILESTONES, time="status_date")
+
+
+def route_details(shipments: dict[str, DataFrame], collapse_packages: bool = True) -> DataFrame:
+    """Route segments of each shipment with their destination address, as fact columns.
+
+    A segment is repeated once per package unless ``collapse_packages``.
+    """
+    seg = shipments["shipment_route_segment"].select(
+        "shipment_id", "shipment_route_segment_id", "tracking_id_number", "origin_facility_id",
+        "dest_facility_id", F.col("dest_contact_mech_id").alias("_dest_cm"), "actual_carrier_code",
+        "actual_cost")
+    if not collapse_packages and "shipment_package_route_seg" in shipments:
+        packages = shipments["shipment_package_route_seg"].select("shipment_id", "shipment_route_segment_id")
+        seg = seg.join(packages, on=["shipment_id", "shipment_route_segment_id"], how="left")
+    address = shipments["postal_address"].select(
+        F.col("contact_mech_id").alias("_dest_cm"), F.col("contact_mech_id").alias("dest_contact_mech_id"),
+        F.col("state_province_geo_id").alias("dest_state_province_geo_id"), F.col("city").alias("dest_city"),
+        F.col("address1").alias("dest_address1"), F.col("postal_code").alias("dest_postal_code"),
+        F.col("latitude").alias("dest_latitude"), F.col("longitude").alias("dest_longitude"))
+    return seg.join(address, on="_dest_cm", how="left").drop("_dest_cm", "shipment_route_segment_id")
+
+
 def _enrichment(order_status: DataFrame, order_facility_change: DataFrame, status: str,
-                lo=None, hi=None) -> DataFrame:
-    """Milestones and last brokering of every item with an event of ``status`` in the window."""
+                lo=None, hi=None, shipments: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Milestones and last brokering of every item with an event of ``status`` in the window.
+
+    With shipment sources, completed items are reached through their shipped
+    sales shipments (on order and item, any ship group) and get shipment
+    milestones per shipment and shipped product; cancelled items keep an
+    unshipped sales shipment or none.
+    """
     in_window = cursor_slice(item_history(order_status), "status_datetime", lo, hi,
                              "status_id", status).select(*ITEM_KEYS).distinct()
     milestones = item_status_milestones(order_status).select(*ITEM_KEYS, "item_created_date",
                                                              "item_approved_date")
     brokering = latest_brokering(order_facility_change).select(*ITEM_KEYS, "brokered_date",
                                                                "brokered_comments")
-    return in_window.join(milestones, on=ITEM_KEYS, how="left").join(brokering, on=ITEM_KEYS, how="left")
+    out = in_window.join(milestones, on=ITEM_KEYS, how="left").join(brokering, on=ITEM_KEYS, how="left")
+    if shipments is None:
+        return out
+    links = shipments["order_shipment"].select(*ITEM_KEYS, "shipment_id", "shipment_item_seq_id")
+    heads = shipments["shipment"].select("shipment_id", F.col("shipment_type_id").alias("_type"),
+                                         F.col("status_id").alias("_shipment_status"))
+    marks = shipment_milestones(shipments["shipment_status"])
+    if status == "ITEM_COMPLETED":
+        shipped = heads.filter((F.col("_type") == SALES_SHIPMENT) & (F.col("_shipment_status") == SHIPPED))
+        lines = shipments["shipment_item"].select("shipment_id", "shipment_item_seq_id", "product_id")
+        reached = links.join(shipped, on="shipment_id", how="inner") \
+            .join(lines, on=["shipment_id", "shipment_item_seq_id"], how="inner")
+        return out.join(reached.select(*ITEM_KEYS, "shipment_id", "product_id"), on=ITEM_KEYS, how="inner") \
+            .join(marks, on="shipment_id", how="left")
+    reached = out.join(links.select(*ITEM_KEYS, "shipment_id"), on=ITEM_KEYS, how="left") \
+        .join(heads, on="shipment_id", how="left")
+    kept = reached.filter(((F.col("_type") == SALES_SHIPMENT) & (F.col("_shipment_status") != SHIPPED))
+                          | F.col("_type").isNull() & F.col("_shipment_status").isNull())
+    return kept.join(marks.drop("shipment_shipped_date"), on="shipment_id", how="left") \
+        .drop("_type", "_shipment_status", "shipment_id")
 
 
 def _in_window(df: DataFrame, cursor: str, lo, hi) -> DataFrame:
@@ -196,37 +253,77 @@ def _in_window(df: DataFrame, cursor: str, lo, hi) -> DataFrame:
 
 def completed_fulfillment_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
                                order_item_ship_group: DataFrame, order_adjustment: DataFrame,
-                               order_facility_change: DataFrame, lo=None, hi=None) -> DataFrame:
+                               order_facility_change: DataFrame, lo=None, hi=None,
+                               shipments: dict[str, DataFrame] | None = None,
+                               collapse_packages: bool = True) -> DataFrame:
     """Fulfillment fact rows of completed single-unit sales items.
 
     Built from full history; only rows whose completion time lies in
-    ``lo``..``hi`` are kept, and the enrichment gets the same window. The
-    shipment columns stay null: shipment, route segment and address sources
-    are not part of this warehouse's inputs, so the shipped-shipment test of
-    the original design is not applied and the product is the ordered one.
+    ``lo``..``hi`` are kept, and the enrichment gets the same window. With
+    ``shipments`` (order_shipment, shipment, shipment_item, shipment_status,
+    shipment_route_segment, postal_address and optionally
+    shipment_package_route_seg) an item needs a shipped shipment item on its
+    ship group, its product is the shipped one, and route, destination and
+    shipment milestones are filled. Without them those columns stay null and
+    the product is the ordered one.
     """
     base = _fact_base(order_header, order_item, order_status, order_item_ship_group, order_adjustment,
                       "ITEM_COMPLETED", ship_group_required=True) \
         .withColumnRenamed("status_datetime", "item_completed_date") \
         .withColumnRenamed("_event_user", "fulfilled_by_user_login_id") \
         .withColumn("item_completed_date_dim_id", date_key("item_completed_date"))
+    keys = ITEM_KEYS
+    if shipments is not None:
+        shipped = shipments["shipment"].filter(F.col("status_id") == SHIPPED).select("shipment_id")
+        lines = shipments["order_shipment"].select(*ITEM_KEYS, "ship_group_seq_id", "shipment_id",
+                                                   "shipment_item_seq_id") \
+            .join(shipped, on="shipment_id", how="inner") \
+            .join(shipments["shipment_item"].select("shipment_id", "shipment_item_seq_id",
+                                                    F.col("product_id").alias("_shipped_product")),
+                  on=["shipment_id", "shipment_item_seq_id"], how="inner")
+        base = base.join(lines, on=[*ITEM_KEYS, "ship_group_seq_id"], how="inner") \
+            .withColumn("product_id", F.col("_shipped_product")) \
+            .join(route_details(shipments, collapse_packages), on="shipment_id", how="left")
+        keys = [*ITEM_KEYS, "shipment_id", "product_id"]
     base = _in_window(base, "item_completed_date", lo, hi)
-    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_COMPLETED", lo, hi),
-                  ITEM_KEYS)
+    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_COMPLETED", lo, hi, shipments),
+                  keys)
     return _keyed(fact)
 
 
 def cancelled_fulfillment_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
                                order_item_ship_group: DataFrame, order_adjustment: DataFrame,
-                               order_facility_change: DataFrame, lo=None, hi=None) -> DataFrame:
-    """Fulfillment fact rows of cancelled single-unit sales items; the ship group is optional."""
+                               order_facility_change: DataFrame, lo=None, hi=None,
+                               shipments: dict[str, DataFrame] | None = None,
+                               collapse_packages: bool = True) -> DataFrame:
+    """Fulfillment fact rows of cancelled single-unit sales items; the ship group is optional.
+
+    With ``shipments``, a row survives with no shipment on its ship group or
+    one that is not shipped (a shipment with a null status does not), and
+    carries that shipment's route and destination.
+    """
     base = _fact_base(order_header, order_item, order_status, order_item_ship_group, order_adjustment,
                       "ITEM_CANCELLED", ship_group_required=False) \
         .withColumnRenamed("status_datetime", "item_cancelled_date") \
         .withColumnRenamed("_event_user", "fulfilled_by_user_login_id") \
         .withColumn("item_cancelled_date_dim_id", date_key("item_cancelled_date"))
+    if shipments is not None:
+        links = shipments["order_shipment"].select(*ITEM_KEYS, F.col("ship_group_seq_id").alias("_sg"),
+                                                   F.col("shipment_id").alias("_link"))
+        heads = shipments["shipment"].select(F.col("shipment_id").alias("_link"),
+                                             F.col("shipment_id").alias("shipment_id"),
+                                             F.col("status_id").alias("_shipment_status"))
+        with_group = base.withColumn("_sg", F.when(F.col("facility_id").isNotNull()
+                                                   | F.col("shipment_method_type_id").isNotNull()
+                                                   | F.col("ship_group_created_stamp").isNotNull(),
+                                                   F.col("ship_group_seq_id")))
+        base = with_group.join(links, on=[*ITEM_KEYS, "_sg"], how="left") \
+            .join(heads, on="_link", how="left") \
+            .filter((F.col("_shipment_status") != SHIPPED) | F.col("shipment_id").isNull()) \
+            .join(route_details(shipments, collapse_packages), on="shipment_id", how="left") \
+            .drop("_sg", "_link", "_shipment_status")
     base = _in_window(base, "item_cancelled_date", lo, hi)
-    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_CANCELLED", lo, hi),
+    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_CANCELLED", lo, hi, shipments),
                   ITEM_KEYS)
     return _keyed(fact)
 
