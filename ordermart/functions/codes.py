@@ -34,15 +34,14 @@ def has_fraction(q: Column | str) -> Column:
     return c != F.floor(c)
 
 
-def whole_number(q: Column | str, name: str) -> Column:
-    """A decimal quantity as bigint, failing the job on a fractional value.
+def whole_number(q: Column | str, name: str, strict: bool = True) -> Column:
+    """A decimal quantity as bigint, never truncated.
 
-    A plain cast would truncate 2.5 to 2 without notice; the facts keep whole
-    units only, so a fraction is an input error to be quarantined upstream.
+    A plain cast would turn 2.5 into 2 without notice. With ``strict`` a
+    fractional value fails the job (the table must not load it); otherwise
+    it becomes null, and the row is reported by the quantity validation.
     """
     c = F.col(q) if isinstance(q, str) else q
-    return (
-        F.when(has_fraction(c), F.raise_error(F.concat(F.lit(f"fractional {name}: "), c.cast("string"))))
-        .otherwise(c.cast("bigint"))
-        .cast("bigint")
-    )
+    on_fraction = F.raise_error(F.concat(F.lit(f"fractional {name}: "), c.cast("string"))) if strict \
+        else F.lit(None)
+    return F.when(has_fraction(c), on_fraction).otherwise(c.cast("bigint")).cast("bigint")

@@ -154,8 +154,8 @@ def _fact_base(order_header: DataFrame, order_item: DataFrame, order_status: Dat
     """Single-unit sales items at their latest event of ``status``, with order and ship group."""
     items = order_item.filter(F.col("quantity") == 1).select(
         *ITEM_KEYS, "ship_group_seq_id", F.col("external_id").alias("item_external_id"), "product_id",
-        "item_description", whole_number("quantity", "quantity").alias("quantity"),
-        whole_number("cancel_quantity", "cancel_quantity").alias("cancel_quantity"), "unit_price",
+        "item_description", whole_number("quantity", "quantity", strict=False).alias("quantity"),
+        whole_number("cancel_quantity", "cancel_quantity", strict=False).alias("cancel_quantity"), "unit_price",
         F.col("status_id").alias("item_status_id"))
     events = latest_item_events(order_status, status).select(
         *ITEM_KEYS, "status_datetime", F.col("status_user_login").alias("_event_user"))

@@ -84,8 +84,8 @@ def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status:
     items = order_item.filter(F.col("status_id").isin(*CLOSED_ITEM)).select(
         *ITEM_KEYS, "ship_group_seq_id", "requested_ship_meth_type_id",
         F.col("external_id").alias("item_external_id"), F.col("status_id").alias("order_item_status_id"),
-        whole_number("quantity", "quantity").alias("ordered_quantity"), "product_id", "item_description",
-        whole_number("cancel_quantity", "cancel_quantity").alias("cancel_quantity"))
+        whole_number("quantity", "quantity", strict=False).alias("ordered_quantity"), "product_id", "item_description",
+        whole_number("cancel_quantity", "cancel_quantity", strict=False).alias("cancel_quantity"))
     groups = order_item_ship_group.select(
         "order_id", "ship_group_seq_id", F.col("facility_id").alias("origin_facility_id"),
         F.col("order_facility_id").alias("destination_facility_id"))

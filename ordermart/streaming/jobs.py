@@ -137,7 +137,7 @@ def landing_stream(lines_stream: DataFrame, store: TableStore, checkpoint: str,
 
 def ingest_landing(spark: SparkSession, landing_folder: str, store: TableStore, checkpoint: str,
                    archive_dir: str | None = None, enumeration: DataFrame | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = 8) -> DataFrame:
     """Load every landed file not yet processed, then return the agreement table.
 
     Landed files are Parquet files of line records (file name, line number,
