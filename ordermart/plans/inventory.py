@@ -3,21 +3,22 @@
 ``inventory_item_detail`` is the largest source table, and one bulk item can
 hold a large share of its rows. Every per-item computation here is therefore
 either a plain aggregation (combined map-side before the shuffle, so a hot
-item costs no more than any other) or split by time bucket before it needs an
-ordered pass over an item's rows.
+item costs no more than any other) or split into time buckets sized from the
+item's own row count before it needs an ordered pass over its rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.codes import whole_number
 from ordermart.functions.dates import date_key, month_start, month_text
 from ordermart.operators.asof import asof_next_expiry
 from ordermart.operators.keys import fact_key
+from ordermart.operators.running import running_sum
 from ordermart.operators.slicing import unexpired
 from ordermart.schemas import INVENTORY_ITEM_DETAIL_FACT, conform
 from ordermart.session import ensure_utc, run_folder
@@ -91,51 +92,33 @@ def inventory_balance_by_item(detail: DataFrame) -> DataFrame:
     )
 
 
-def running_on_hand(detail: DataFrame, bucket: str = "day") -> DataFrame:
+def running_on_hand(detail: DataFrame) -> DataFrame:
     """On-hand balance after each movement of each item, in effective-time order.
 
-    Rows are ordered by effective time, then sequence id. A prefix sum over
-    one item would put all of a hot item's rows in one task, so it is done in
-    two levels: totals per (item, time bucket) give each bucket its opening
-    balance, and the ordered pass runs per (item, bucket) only.
+    Rows are ordered by effective time, then sequence id; rows without an
+    effective time are left out. The prefix sum runs per item and time
+    bucket, buckets sized from the item's own row count, so a hot item is
+    spread over many tasks.
     """
-    rows = detail.filter(F.col("effective_date").isNotNull()) \
-        .withColumn("_bucket", F.date_trunc(bucket, "effective_date")) \
-        .withColumn("_q", F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0)))
-    totals = rows.groupBy(ITEM, "_bucket").agg(F.sum("_q").alias("_bucket_total"))
-    opening = totals.withColumn(
-        "_opening",
-        F.coalesce(F.sum("_bucket_total").over(
-            Window.partitionBy(ITEM).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0))).drop("_bucket_total")
-    within = Window.partitionBy(ITEM, "_bucket").orderBy("effective_date", SEQ) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rows.join(opening, on=[ITEM, "_bucket"], how="inner") \
-        .withColumn("running_on_hand", (F.col("_opening") + F.sum("_q").over(within)).cast(QTY))
+    rows = detail.filter(F.col("effective_date").isNotNull())
+    out = running_sum(rows, ITEM, "effective_date", [SEQ], F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0)),
+                      "running_on_hand")
     return out.select(ITEM, SEQ, "effective_date",
                       F.col("quantity_on_hand_diff").cast("decimal(26,6)").alias("quantity_on_hand_diff"),
-                      "running_on_hand")
+                      F.col("running_on_hand").cast(QTY).alias("running_on_hand"))
 
 
 def balance_reconciliation(detail: DataFrame) -> DataFrame:
     """Per item, how many recorded prior balances disagree with the computed one.
 
-    The computed balance before a movement is the running balance minus the
-    movement itself; a row is checked when the source recorded a prior balance.
+    The computed balance before a movement is the sum of the item's earlier
+    movements in the same order as ``running_on_hand``; a row is checked when
+    the source recorded a prior balance.
     """
     rows = detail.filter(F.col("effective_date").isNotNull()) \
-        .withColumn("_bucket", F.date_trunc("day", "effective_date")) \
-        .withColumn("_q", F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0)))
-    totals = rows.groupBy(ITEM, "_bucket").agg(F.sum("_q").alias("_bucket_total"))
-    opening = totals.withColumn(
-        "_opening",
-        F.coalesce(F.sum("_bucket_total").over(
-            Window.partitionBy(ITEM).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0))).drop("_bucket_total")
-    before = Window.partitionBy(ITEM, "_bucket").orderBy("effective_date", SEQ) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    checked = rows.join(opening, on=[ITEM, "_bucket"], how="inner") \
-        .withColumn("_computed", F.col("_opening") + F.coalesce(F.sum("_q").over(before), F.lit(0)))
+        .select(ITEM, SEQ, "effective_date", "quantity_on_hand_diff", "last_quantity_on_hand")
+    checked = running_sum(rows, ITEM, "effective_date", [SEQ],
+                          F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0)), "_computed", include_current=False)
     is_checked = F.col("last_quantity_on_hand").isNotNull()
     return checked.groupBy(ITEM).agg(
         F.count(F.when(is_checked, 1)).alias("checked_rows"),

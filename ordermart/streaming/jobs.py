@@ -27,7 +27,7 @@ from ordermart.operators.aggregates import status_milestones
 from ordermart.operators.combine import upsert
 from ordermart.plans.adjustments import order_adjustment_fact
 from ordermart.plans.fulfillment import ITEM_KEYS, ITEM_MILESTONES
-from ordermart.plans.landing import AGREEMENT_TABLE, QUARANTINE_TABLE, agreement_table, load_landed
+from ordermart.plans.landing import QUARANTINE_TABLE, agreement_table, load_landed
 from ordermart.session import ensure_utc, run_folder
 from ordermart.sources import landed as L
 from ordermart.sources.store import TableStore

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_rows, spark_rows
 from ordermart.operators.asof import asof_next_expiry
 from ordermart.plans import inventory as inv
+from ordermart.sources.tables import Sources
 
 CASES = [
     ("inventory_balance_by_item_job", inv.INVENTORY_BALANCE_BY_ITEM_SQL),
@@ -96,3 +97,17 @@ def test_asof_matches_brute_force(spark):
     ve = spark.createDataFrame(versions, "k string, thru timestamp, cost decimal(24,4)")
     got = {r["eid"]: r["c"] for r in asof_next_expiry(ev, ve, ["k"], "t", "thru", "cost", "c").collect()}
     assert got == _brute_force(events, versions)
+
+
+def test_running_sum_with_tiny_buckets_matches_one_window(spark, odd):
+    from pyspark.sql import Window
+    from ordermart.operators.running import running_sum
+    rows = Sources(spark, odd).inventory_item_detail.filter(F.col("effective_date").isNotNull())
+    value = F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0))
+    got = running_sum(rows, "inventory_item_id", "effective_date", ["inventory_item_detail_seq_id"], value, "r",
+                      rows_per_bucket=3)
+    w = Window.partitionBy("inventory_item_id").orderBy("effective_date", "inventory_item_detail_seq_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = rows.withColumn("r", F.sum(value).over(w))
+    cols = ["inventory_item_id", "inventory_item_detail_seq_id", "r"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)

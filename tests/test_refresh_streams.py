@@ -1,6 +1,5 @@
 """Incremental refresh and streaming jobs end in the same state as a full batch build."""
 
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from conftest import assert_same_rows, duck_rows
 from ordermart.plans import orders, quality, routing, transfers
 
 CASES = [
