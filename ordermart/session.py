@@ -27,7 +27,6 @@ def build_session(master: str = "local[*]", app_name: str = "ordermart",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():

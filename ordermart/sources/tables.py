@@ -47,14 +47,18 @@ class Sources:
     (item, ship group) are allowed to reuse that partitioning. A job joining
     several order tables on different key sets then shuffles each table once
     instead of once per join. Orders are small, so no partition is oversized.
+    Without it, joins require a partitioning on all of their keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, colocate_orders: bool = False):
         self.spark = spark
         self.folder = folder
         self.colocate_orders = colocate_orders
-        if colocate_orders:
-            spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        # Reusing a partitioning on a subset of join keys is right for small
+        # orders but wrong for skewed keys (a hot stock item): it would keep
+        # adaptive execution from splitting the hot partition. Each job states
+        # its choice when it opens its sources.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false" if colocate_orders else "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
