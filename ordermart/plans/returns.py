@@ -31,6 +31,10 @@ SHIPPING_REFUND_TYPE = "RET_SHIPPING_ADJ"
 APPEASEMENT = "APPEASEMENT"
 SHIPPING_LOCATION = "SHIPPING_LOCATION"
 PAYMENT_REFUNDED = "PAYMENT_REFUNDED"
+# Identification type of a return's id in the web shop, and the source tag
+# every return row carries (also when the return has no such id).
+EXTERNAL_RETURN_ID_TYPE = "SHOPIFY_RTN_ID"
+DATA_SOURCE = "SHOPIFY"
 
 
 def refunded_total(return_item_response: DataFrame, order_payment_preference: DataFrame) -> DataFrame:
@@ -77,8 +81,8 @@ def _external_ids(df: DataFrame, return_identification: DataFrame, as_of, id_typ
     return unique_lookup(df, ids, ["return_id"], "id_value", "external_return_id")
 
 
-def return_item_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str = "SHOPIFY_RTN_ID",
-                     source_tag: str = "SHOPIFY") -> DataFrame:
+def return_item_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str = EXTERNAL_RETURN_ID_TYPE,
+                     source_tag: str = DATA_SOURCE) -> DataFrame:
     """The return item fact from the return, order and payment sources in ``src``."""
     items = src["return_item"].filter(F.col("status_id") == "RETURN_COMPLETED")
     completed = current_status_events(items, src["return_status"], keys=RETURN_KEYS).select(
@@ -113,8 +117,8 @@ def return_item_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str
     return conform(keyed, RETURN_ITEM_FACT)
 
 
-def appeasement_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str = "SHOPIFY_RTN_ID",
-                     source_tag: str = "SHOPIFY") -> DataFrame:
+def appeasement_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str = EXTERNAL_RETURN_ID_TYPE,
+                     source_tag: str = DATA_SOURCE) -> DataFrame:
     """The appeasement fact: one row per appeasement adjustment, whatever the return's status."""
     credits = src["return_adjustment"].filter(F.col("return_adjustment_type_id") == APPEASEMENT) \
         .select("return_id", "order_id", "comments", "description", "amount")
