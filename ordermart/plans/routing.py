@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import hours_between
 from ordermart.operators.keys import grain_hash
 from ordermart.operators.latest import latest_row
-from ordermart.plans.fulfillment import ITEM_KEYS, item_status_milestones, latest_brokering
+from ordermart.plans.fulfillment import (ITEM_KEYS, LATEST_BROKERING_SQL, item_status_milestones,
+                                         latest_brokering)
 from ordermart.schemas import ORDER_FACILITY_CHANGE_FACT, conform
 from ordermart.sources.tables import Sources
 
@@ -123,6 +124,24 @@ def ship_group_brokering_mismatch(order_item: DataFrame, order_item_ship_group:
         .select(*ITEM_KEYS, "brokered_facility_id", "ship_group_facility_id")
 
 
+def brokered_to_completed_hours(order_status: DataFrame, order_facility_change: DataFrame) -> DataFrame:
+    """Per facility of an item's last brokering: completed items and hours from that brokering to completion.
+
+    Items need a timed last brokering and a latest completion time; hours can
+    be negative when a completion was recorded before the last reassignment.
+    """
+    last = latest_brokering(order_facility_change).filter(F.col("brokered_date").isNotNull()) \
+        .select(*ITEM_KEYS, "facility_id", "brokered_date")
+    done = item_status_milestones(order_status).select(*ITEM_KEYS, "item_completed_date") \
+        .filter(F.col("item_completed_date").isNotNull())
+    hours = hours_between("item_completed_date", "brokered_date")
+    return last.join(done, on=ITEM_KEYS, how="inner").groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("completed_items"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
 # Jobs over a folder of source tables.
 
 def order_facility_change_fact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +162,11 @@ def brokering_latency_by_facility_job(spark: SparkSession, folder: str) -> DataF
     return brokering_latency_by_facility(src.order_status, src.order_facility_change)
 
 
+def brokered_to_completed_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return brokered_to_completed_hours(src.order_status, src.order_facility_change)
+
+
 def ship_group_brokering_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder, colocate_orders=True)
     return ship_group_brokering_mismatch(src.order_item, src.order_item_ship_group, src.order_facility_change)
@@ -219,3 +243,16 @@ JOIN order_item i ON i.order_id = last.order_id AND i.order_item_seq_id = last.o
 JOIN order_item_ship_group g ON g.order_id = i.order_id AND g.ship_group_seq_id = i.ship_group_seq_id
 WHERE g.facility_id IS DISTINCT FROM last.facility_id
 """
+
+BROKERED_TO_COMPLETED_HOURS_SQL = f"""
+WITH b AS ({LATEST_BROKERING_SQL}),
+done AS (
+  SELECT order_id, order_item_seq_id, max(status_datetime) AS completed FROM order_status
+  WHERE status_id = 'ITEM_COMPLETED' AND order_item_seq_id IS NOT NULL GROUP BY ALL)
+SELECT b.facility_id, count(*) AS completed_items,
+       avg((epoch_us(done.completed) - epoch_us(b.brokered_date)) / 3600000000.0) AS avg_hours,
+       max((epoch_us(done.completed) - epoch_us(b.brokered_date)) / 3600000000.0) AS max_hours
+FROM b JOIN done ON done.order_id = b.order_id AND done.order_item_seq_id = b.order_item_seq_id
+WHERE b.brokered_date IS NOT NULL AND done.completed IS NOT NULL
+GROUP BY b.facility_id
+"""

@@ -10,6 +10,7 @@ CASES = [
     (routing, "routing_rule_outcomes_job", routing.ROUTING_RULE_OUTCOMES_SQL),
     (routing, "brokering_latency_by_facility_job", routing.BROKERING_LATENCY_BY_FACILITY_SQL),
     (routing, "ship_group_brokering_mismatch_job", routing.SHIP_GROUP_BROKERING_MISMATCH_SQL),
+    (routing, "brokered_to_completed_hours_job", routing.BROKERED_TO_COMPLETED_HOURS_SQL),
     (orders, "order_cycle_time_by_channel_job", orders.ORDER_CYCLE_TIME_BY_CHANNEL_SQL),
     (orders, "cancellation_rate_by_facility_month_job", orders.CANCELLATION_RATE_BY_FACILITY_MONTH_SQL),
     (orders, "order_status_funnel_daily_job", orders.ORDER_STATUS_FUNNEL_DAILY_SQL),
