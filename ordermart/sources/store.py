@@ -8,7 +8,9 @@ plus a small commit log:
     <root>/<table>/_commits/                 one Parquet row per commit
 
 A writer puts the new copy in a fresh folder, then appends its commit row;
-readers take the highest committed version. A crash before the commit leaves
+readers take the highest committed version. A bucketed table instead
+commits one folder per hash bucket of its key, so an upsert rewrites only
+the buckets its rows fall in. A crash before the commit leaves
 an unreferenced folder and the table unchanged. Nothing is ever deleted or
 overwritten, which also makes a stream's replayed batch detectable: commits
 record the stream batch they came from. One writer per table is assumed.
@@ -23,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from ordermart.operators.combine import upsert as upsert_rows
 
@@ -34,6 +36,7 @@ COMMIT_SCHEMA = StructType([
     StructField("writer", StringType(), True),
     StructField("batch_id", LongType(), True),
     StructField("note", StringType(), True),
+    StructField("parts", ArrayType(StringType()), True),
 ])
 
 
@@ -76,6 +79,8 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if head["parts"]:
+            return reader.parquet(*head["parts"])
         return reader.parquet(head["data_path"])
 
     def committed_batch(self, name: str, writer: str, batch_id: int) -> bool:
@@ -98,7 +103,8 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(data_path)
-        row = (version, data_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), writer, batch_id, note)
+        row = (version, data_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), writer, batch_id, note,
+               None)
         commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
         self._heads[name] = commit.first()
@@ -128,3 +134,35 @@ class TableStore:
         else:
             new = rebuilt
         return self.write(name, new, **kw)
+
+    def upsert_bucketed(self, name: str, updates: DataFrame, keys: Sequence[str], buckets: int = 64,
+                        writer: str | None = None, batch_id: int | None = None) -> str:
+        """Upsert by key, rewriting only the hash buckets that the updates touch.
+
+        Rows live in ``buckets`` buckets of a hash of the key; each commit
+        lists the current folder of every bucket. An upsert reads the touched
+        buckets, replaces or inserts the update rows there, writes them to a
+        new folder and commits the new bucket list, leaving the other
+        buckets' files as they were. ``updates`` must hold one row per key.
+        """
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        incoming = updates.withColumn("_bucket", bucket)
+        touched = sorted(r[0] for r in incoming.select("_bucket").distinct().collect())
+        head = self.head(name)
+        current = {int(p.rsplit("=", 1)[1]): p for p in (head["parts"] or [])} if head is not None else {}
+        version = 1 if head is None else head["version"] + 1
+        data_path = f"{self.root}/{name}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
+        old_paths = [current[b] for b in touched if b in current]
+        merged = incoming
+        if old_paths:
+            old = self.spark.read.parquet(*old_paths).withColumn("_bucket", bucket)
+            merged = upsert_rows(old, incoming.select(*old.columns), keys)
+        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(data_path)
+        for b in touched:
+            current[b] = f"{data_path}/_bucket={b}"
+        row = (version, data_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), writer, batch_id, None,
+               [current[b] for b in sorted(current)])
+        commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        self._heads[name] = commit.first()
+        return data_path

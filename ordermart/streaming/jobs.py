@@ -2,7 +2,8 @@
 
 Every job reads its source as a file stream, keeps its progress in a
 checkpoint and writes through ``foreachBatch`` into a versioned warehouse
-table. Two patterns make replays harmless:
+table (stateful jobs use a key-bucketed table, so a batch rewrites only the
+buckets it touches). Two patterns make replays harmless:
 
 * stateful aggregations (milestones, balances) run in Spark's state store
   and emit, per batch, the new totals of the keys they touched; the batch
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.aggregates import status_milestones
-from ordermart.operators.combine import upsert
 from ordermart.plans.adjustments import order_adjustment_fact
 from ordermart.plans.fulfillment import ITEM_KEYS, ITEM_MILESTONES
 from ordermart.plans.landing import QUARANTINE_TABLE, agreement_table, load_landed
@@ -65,11 +65,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def _upsert_batch(store: TableStore, table: str, keys: list[str]):
+    """Upsert each batch's rows by key, rewriting only the key buckets the batch touches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(table):
-            store.write(table, upsert(store.read(table), batch, keys), writer=table, batch_id=batch_id)
-        else:
-            store.write(table, batch, writer=table, batch_id=batch_id)
+        store.upsert_bucketed(table, batch, keys, writer=table, batch_id=batch_id)
     return handle
 
 

@@ -125,3 +125,20 @@ def test_landing_stream_restart_and_archive(spark, folder):
     got = streams.ingest_landing(spark, landing, store, f"{run}/cp", archive_dir=archive)
     want = L.order_sales_agreements(L.classify_lines(lines))
     assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_bucketed_upsert_rewrites_touched_buckets_only(spark):
+    store = TableStore(spark, _scratch(spark, "bucketed"))
+    # Made-up keyed rows for the test, one with a null key part.
+    first = spark.createDataFrame([(f"k{i}", None if i == 3 else "x", i) for i in range(40)],
+                                  "k string, s string, v int")
+    store.upsert_bucketed("t", first, ["k", "s"], buckets=8)
+    parts_before = set(store.head("t")["parts"])
+    second = spark.createDataFrame([("k1", "x", 100), ("k3", None, 300), ("new", "y", 7)], "k string, s string, v int")
+    store.upsert_bucketed("t", second, ["k", "s"], buckets=8)
+    store.upsert_bucketed("t", second, ["k", "s"], buckets=8)
+    rows = {(r["k"], r["s"]): r["v"] for r in store.read("t").collect()}
+    assert len(rows) == 41 and store.read("t").count() == 41
+    assert rows[("k1", "x")] == 100 and rows[("k3", None)] == 300 and rows[("new", "y")] == 7
+    assert rows[("k2", "x")] == 2
+    assert parts_before & set(store.head("t")["parts"])   # untouched buckets keep their files
