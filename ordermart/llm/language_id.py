@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def trigram_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1e-9)
 
 
-def fit_machines(x: np.ndarray, targets: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
+def fit_machines(x: np.ndarray, targets: np.ndarray, steps: int = 80, penalty: float = 1e-4) -> np.ndarray:
     """Linear support vector machines with squared hinge loss, one a column of ``targets``.
 
     A target of 1 or -1 is a side, 0 leaves the row out. The last row of the
@@ -73,7 +74,7 @@ def fit_machines(x: np.ndarray, targets: np.ndarray, steps: int = 150, penalty:
     w = ahead = np.zeros((x.shape[1], sides.shape[1]), np.float32)
     for step in range(steps):
         slack = np.maximum(0, 1 - sides * (x @ ahead))
-        gradient = penalty * ahead - 2 * x.T @ (weight * sides * slack)
+        gradient = penalty * ahead - x.T @ (2 * weight * sides * slack)
         new = ahead - 0.2 * gradient
         ahead = new + step / (step + 3) * (new - w)
         w = new
@@ -115,11 +116,11 @@ class LanguageModel:
         return languages, np.clip(sure, 0, 1)
 
 
-def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
+def fit_language_model(texts: list[str] | pa.Array, languages: list[str]) -> LanguageModel:
     """Train on texts whose language is known. Without any, every text stays unknown."""
-    if not texts:
+    if not languages:
         return LanguageModel()
-    data, offsets = byte_columns(pa.array([text.lower() for text in texts], pa.large_string()))
+    data, offsets = byte_columns(pc.utf8_lower(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts))
     x = np.vstack([trigram_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                    for a, b in row_groups(offsets)])
     known = np.array(languages, object)
@@ -139,8 +140,8 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 800,
           max_chars: int = 20_000) -> LanguageModel:
     """A model from about ``per_language`` labelled rows of each language."""
-    rows = training_rows(docs, lang, text, per_language, max_chars).toPandas()
-    return fit_language_model(rows[text].tolist(), rows[lang].tolist())
+    rows = training_rows(docs, lang, text, per_language, max_chars).toArrow()
+    return fit_language_model(rows[text].combine_chunks(), rows[lang].to_pylist())
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
