@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,37 +28,58 @@ VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 PER_PARTITION = 20_000
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 PACKED = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, " \
          "settled boolean"
 
 
+# The vocabulary's own rule for where words end, applied to lower-case text.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Special tokens, and characters that case or white space rules treat in ways of their own.
+UNUSUAL = regex.compile("<\\||[\x1c-\x1f\x85\u0130\u03a3]")
+
+
 class WordTokenizer:
     """Token ids of whole texts, word by word.
 
-    The vocabulary drops white space and never joins characters across it, so
-    a text's ids are those of its space-separated words in a row. Words recur,
-    so their ids are remembered, in a bounded table.
+    The vocabulary never joins characters of two words, so a text's ids are
+    those of its words in a row. Words recur: their ids are remembered, in a
+    bounded table. Texts with unusual characters are tokenized as they are.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        usual = [is_normalized("NFC", text) and not UNUSUAL.search(text) for text in texts]
+        split = [WORDS.findall(text.lower()) if plain else () for text, plain in zip(texts, usual)]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = list(set().union(*split) - self.known.keys())
+        self.known.update(zip(new, self._in_a_row(new)))
         known = self.known
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known = self.known = {}
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[word] for word in words])
+        return [b"".join([known[word] for word in words]) if plain else self._one_by_one([text])[0]
+                for text, words, plain in zip(texts, split, usual)]
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _in_a_row(self, words: list[str]) -> list[bytes]:
+        """Words as one text: each ends at a token that ends a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [data[low:high] for low, high in zip(edges[:-1], edges[1:])]
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -72,8 +95,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacit
         ids_of = WordTokenizer(tokenizer)
         for texts in batches:
             counts, starts, lengths, sums = [], [], [], []
-            for value in texts:
-                ids = ids_of(value.as_py() or "") + end
+            for ids in (ids + end for low in range(0, len(texts), 64)
+                        for ids in ids_of([text or "" for text in texts[low:low + 64].to_pylist()])):
                 places = range(0, len(ids), 4 * capacity)
                 counts.append(len(places))
                 for place in places:
@@ -102,7 +125,7 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
     """
     lengths = np.sort(lengths)
     total = np.concatenate([[0], np.cumsum(lengths)])
-    thresholds = np.unique(np.concatenate([[0], lengths[lengths <= capacity // 2]]))
+    thresholds = np.unique(np.concatenate([[0, capacity // 2], lengths[lengths <= capacity // 2]]))
     short = np.searchsorted(lengths, thresholds, "left")
     long = np.searchsorted(lengths, capacity - thresholds, "right")
     counted = total[np.maximum(long, short)] - total[short] + capacity * (len(lengths) - np.maximum(long, short))

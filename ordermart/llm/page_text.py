@@ -119,13 +119,16 @@ def page_tokens(page: str) -> list[tuple[int, int, int, str, int]]:
 
 
 def main_text(page: str, slot: str | None, template: set[int]) -> str:
-    """The main text: blocks of the article, else of the main slot, else all that is neither template nor beside it."""
+    """The main text: blocks of the article, else of the main slot, else all that is neither template nor beside it.
+
+    Within the main slot nothing is dropped: articles of a host may share passages.
+    """
     blocks = [(container, text) for container, text in page_blocks(page) if text and not container.aside]
     chosen = [text for container, text in blocks if container.main]
     if not chosen:
-        varying = [(c, text) for c, text in blocks if _token(c.path, text) not in template] or blocks
-        chosen = [text for c, text in varying if slot and (c.path + "/").startswith(slot + "/")] or [
-            text for _, text in varying]
+        chosen = [text for container, text in blocks if slot and (container.path + "/").startswith(slot + "/")]
+    if not chosen:
+        chosen = [text for container, text in blocks if _token(container.path, text) not in template]
     return "\n".join(chosen)
 
 
