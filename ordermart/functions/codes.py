@@ -45,3 +45,11 @@ def whole_number(q: Column | str, name: str, strict: bool = True) -> Column:
     on_fraction = F.raise_error(F.concat(F.lit(f"fractional {name}: "), c.cast("string"))) if strict \
         else F.lit(None)
     return F.when(has_fraction(c), on_fraction).otherwise(c.cast("bigint")).cast("bigint")
+
+
+def item_problem() -> Column:
+    """Why an order item's quantities or price cannot enter the facts; null if they can."""
+    return (F.when(F.col("quantity").isNull(), "quantity_null")
+            .when(has_fraction("quantity"), "quantity_fraction")
+            .when(F.coalesce(has_fraction("cancel_quantity"), F.lit(False)), "cancel_fraction")
+            .when(F.col("unit_price").isNull(), "price_null"))

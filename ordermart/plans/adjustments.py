@@ -198,30 +198,6 @@ PIVOT_ORDER_ADJUSTMENTS_SQL = "SELECT order_id, order_item_seq_id, " + ", ".join
     f"CAST(sum(CASE WHEN order_adjustment_type_id = '{t}' THEN amount END) AS DECIMAL(24,4)) AS {t.lower()}"
     for t in PIVOT_TYPES) + " FROM order_adjustment GROUP BY order_id, order_item_seq_id"
 
-ORDER_ADJUSTMENT_FACT_VALUES_SQL = """
-SELECT * FROM (
-  SELECT s.order_id, s.order_item_seq_id,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = '_NA_' AND a.order_adjustment_type_id = 'SHIPPING_CHARGES') AS shipping_charges,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = '_NA_' AND a.order_adjustment_type_id = 'SHIPPING_SALES_TAX') AS shipping_sales_tax,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = '_NA_' AND a.order_adjustment_type_id = 'EXT_SHIP_ADJUSTMENT') AS ext_ship_adjustment,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = s.order_item_seq_id AND a.order_adjustment_type_id = 'EXT_PRICE_OVERRIDE') AS ext_price_override,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = s.order_item_seq_id AND a.order_adjustment_type_id = 'EXT_FEES_ADJUSTMENT') AS ext_fees_adjustment,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = s.order_item_seq_id AND a.order_adjustment_type_id = 'EXT_REWARDS') AS ext_rewards,
-    (SELECT CAST(sum(amount) AS DECIMAL(24,4)) FROM order_adjustment a WHERE a.order_id = s.order_id
-      AND a.order_item_seq_id = s.order_item_seq_id AND a.order_adjustment_type_id = 'EXT_TRANS_ADJUSTMENT') AS ext_trans_adjustment
-  FROM order_status s
-  WHERE s.status_id = 'ITEM_COMPLETED' AND s.status_datetime IS NOT NULL
-) t
-WHERE coalesce(shipping_charges, shipping_sales_tax, ext_ship_adjustment, ext_price_override,
-               ext_fees_adjustment, ext_rewards, ext_trans_adjustment) IS NOT NULL
-"""
-
 ORDER_ADJUSTMENT_SUMMARY_BY_MONTH_SQL = """
 SELECT strftime(h.entry_date AT TIME ZONE 'UTC', '%Y-%m') AS entry_month, a.order_adjustment_type_id,
        CAST(sum(a.amount) AS DECIMAL(38,4)) AS total_amount, count(a.amount) AS amount_rows,

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.codes import whole_number
+from ordermart.functions.codes import item_problem, whole_number
 from ordermart.functions.dates import cursor_text, date_key, hours_between
 from ordermart.operators.aggregates import status_milestones
 from ordermart.operators.combine import enrich, union_branches
@@ -151,8 +151,11 @@ def daily_fulfilled_units_by_facility(order_header: DataFrame, order_item: DataF
 def _fact_base(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
                order_item_ship_group: DataFrame, order_adjustment: DataFrame, status: str,
                ship_group_required: bool) -> DataFrame:
-    """Single-unit sales items at their latest event of ``status``, with order and ship group."""
-    items = order_item.filter(F.col("quantity") == 1).select(
+    """Single-unit sales items at their latest event of ``status``, with order and ship group.
+
+    Items that fail the quantity and price checks are quarantined and stay out.
+    """
+    items = order_item.filter((F.col("quantity") == 1) & item_problem().isNull()).select(
         *ITEM_KEYS, "ship_group_seq_id", F.col("external_id").alias("item_external_id"), "product_id",
         "item_description", whole_number("quantity", "quantity", strict=False).alias("quantity"),
         whole_number("cancel_quantity", "cancel_quantity", strict=False).alias("cancel_quantity"), "unit_price",

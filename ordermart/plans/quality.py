@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.codes import has_fraction
+from ordermart.functions.codes import item_problem
 from ordermart.functions.dates import date_key, hours_between
+from ordermart.session import ensure_utc
 from ordermart.sources.tables import Sources
 
 ITEM_KEYS = ["order_id", "order_item_seq_id"]
@@ -88,19 +89,14 @@ def enumeration_code_coverage(src: Sources) -> DataFrame:
 
 def validate_order_item_quantities(order_item: DataFrame) -> DataFrame:
     """Order items whose quantity or price cannot enter the facts, with the first failed rule."""
-    problem = (
-        F.when(F.col("quantity").isNull(), "quantity_null")
-        .when(has_fraction("quantity"), "quantity_fraction")
-        .when(F.coalesce(has_fraction("cancel_quantity"), F.lit(False)), "cancel_fraction")
-        .when(F.col("unit_price").isNull(), "price_null")
-    )
-    return order_item.select(*ITEM_KEYS, "quantity", "unit_price", problem.alias("problem")) \
+    return order_item.select(*ITEM_KEYS, "quantity", "unit_price", item_problem().alias("problem")) \
         .filter(F.col("problem").isNotNull())
 
 
 # Jobs over a folder of source tables.
 
 def late_status_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
     return late_status_rows(Sources(spark, folder).order_status)
 
 

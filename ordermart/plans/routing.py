@@ -28,14 +28,16 @@ UNASSIGNED = "_NA_"
 def order_facility_change_fact(order_facility_change: DataFrame, order_header: DataFrame,
                                routing_groups: DataFrame | None = None, routings: DataFrame | None = None,
                                rules: DataFrame | None = None, runs: DataFrame | None = None) -> DataFrame:
-    """One row per routing change of an item of a known order, with its store.
+    """One row per change that routing made to an item of a sales order, with its store.
 
-    The routing group, routing, rule and run names come from their own
-    tables when given (inner joins, as a change must name all four); without
-    them the names stay null and every change of a known order is kept.
+    Such a change names its routing group, routing, rule and run; manual
+    changes do not and are left out. The names of the four come from their
+    own tables when given and stay null otherwise.
     """
-    changes = order_facility_change.join(order_header.select("order_id", "product_store_id"),
-                                         on="order_id", how="inner")
+    sales = order_header.filter(F.col("order_type_id") == "SALES_ORDER").select("order_id", "product_store_id")
+    routed = order_facility_change.dropna(
+        subset=["routing_group_id", "order_routing_id", "routing_rule_id", "routing_run_id"])
+    changes = routed.join(sales, on="order_id", how="inner")
     if routing_groups is not None:
         changes = changes.join(routing_groups.select("routing_group_id",
                                                      F.col("group_name").alias("routing_group_name")),

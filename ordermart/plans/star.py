@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.plans.adjustments import HEADER_SEQ
 from ordermart.plans.dimensions import CALENDAR_FROM, CALENDAR_THRU, date_day_dimension, enumeration_dimension
 from ordermart.plans.inventory import inventory_fact_frame
+from ordermart.plans.fulfillment import fulfillment_fact
 from ordermart.session import ensure_utc
 from ordermart.sources.tables import Sources
 
@@ -27,12 +28,16 @@ def inventory_movements_star(fact: DataFrame, date_dim: DataFrame, enum_dim: Dat
                            "is_week_end")
     reasons = enum_dim.select(F.col("enum_id").alias("reason_enum_id"), F.col("enum_name").alias("reason_name"))
     rows = fact.join(F.broadcast(days), on="effective_date_dim_id", how="left") \
-        .join(F.broadcast(reasons), on="reason_enum_id", how="left")
+        .join(reasons, on="reason_enum_id", how="left")
     return rows.select("inventory_item_id", "inventory_item_detail_seq_id", "facility_id", "product_id",
                        "effective_date_dim_id", "day_name", "year_and_month", "is_week_end", "reason_enum_id",
                        "reason_name", "quantity_on_hand_diff")
 
 
+# What a linked row takes over from the fulfillment fact, where the rows it links to agree.
+FACT_LINK = ("order_item_fulfillment_fact_id", "ship_group_seq_id", "facility_id")
+
+
 def link_to_fulfillment(rows: DataFrame, fulfillment: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join rows to the fulfillment grain after reducing it to one row per ``keys``.
 
@@ -40,33 +45,26 @@ def link_to_fulfillment(rows: DataFrame, fulfillment: DataFrame, keys: list[str]
     appeasement) is not repeated for every item of its order.
     """
     grain = fulfillment.groupBy(*keys).agg(
-        F.min("ship_group_seq_id").alias("ship_group_seq_id"),
-        F.min("facility_id").alias("facility_id"),
+        *(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in FACT_LINK if name in fulfillment.columns),
         F.count(F.lit(1)).alias("linked_rows"))
     return rows.join(grain, on=keys, how="left")
 
 
-def link_adjustments_to_fulfillment(order_adjustment: DataFrame, order_item: DataFrame,
-                                    order_item_ship_group: DataFrame) -> DataFrame:
-    """Each adjustment with the item, ship group and fulfilling facility it belongs to.
+def link_adjustments_to_fulfillment(order_adjustment: DataFrame, fulfillment: DataFrame) -> DataFrame:
+    """Each adjustment with the fulfillment fact row and facility it belongs to.
 
-    Item-level adjustments link on order and item to the item's ship group;
-    order-level ones (``_NA_``) link to the order, whose items may span ship
-    groups, so they carry no single ship group. ``link_grain`` says which
-    link was made ('item', 'order') or null when the order or item is unknown.
+    Item-level adjustments link on order and item, order-level ones (``_NA_``)
+    on the order. Where it links to several rows or facilities, the
+    adjustment carries none of them, only their number. ``link_grain`` says which link
+    was made ('item', 'order'); it is null when the fact has no such row.
     """
-    items = order_item.select(*ITEM_KEYS, "ship_group_seq_id").dropDuplicates(ITEM_KEYS) \
-        .withColumn("_item", F.lit(True))
-    groups = order_item_ship_group.select("order_id", "ship_group_seq_id", "facility_id") \
-        .dropDuplicates(["order_id", "ship_group_seq_id"])
-    fulfillment_grain = items.join(groups, on=["order_id", "ship_group_seq_id"], how="left")
-    orders = order_item.select("order_id").distinct().withColumn("_order", F.lit(True))
-    adj = order_adjustment.select("order_adjustment_id", *ITEM_KEYS, "order_adjustment_type_id", "amount")
-    linked = adj.join(fulfillment_grain, on=ITEM_KEYS, how="left").join(orders, on="order_id", how="left")
-    grain = F.when((F.col("order_item_seq_id") == HEADER_SEQ) & F.col("_order"), F.lit("order")) \
-        .when(F.col("_item"), F.lit("item"))
-    return linked.select("order_adjustment_id", *ITEM_KEYS, "order_adjustment_type_id", "amount",
-                         "ship_group_seq_id", "facility_id", grain.alias("link_grain"))
+    adjustments = order_adjustment.select("order_adjustment_id", *ITEM_KEYS, "order_adjustment_type_id", "amount")
+    whole_order = F.col("order_item_seq_id").eqNullSafe(HEADER_SEQ)
+    linked = [link_to_fulfillment(adjustments.filter(rows), fulfillment, keys).withColumn(
+        "link_grain", F.when(F.col("linked_rows").isNotNull(), F.lit(grain)))
+        for rows, keys, grain in ((whole_order, ["order_id"], "order"), (~whole_order, ITEM_KEYS, "item"))]
+    return linked[0].unionByName(linked[1]).select(
+        *adjustments.columns, "order_item_fulfillment_fact_id", "facility_id", "linked_rows", "link_grain")
 
 
 # Jobs over a folder of source tables.
@@ -81,4 +79,7 @@ def inventory_movements_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_adjustments_to_fulfillment_job(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    return link_adjustments_to_fulfillment(src.order_adjustment, src.order_item, src.order_item_ship_group)
+    fact = fulfillment_fact({name: getattr(src, name) for name in (
+        "order_header", "order_item", "order_status", "order_item_ship_group", "order_adjustment",
+        "order_facility_change")})
+    return link_adjustments_to_fulfillment(src.order_adjustment, fact)

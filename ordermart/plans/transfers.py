@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.codes import when_status, whole_number
+from ordermart.functions.codes import item_problem, when_status, whole_number
 from ordermart.functions.dates import date_key
 from ordermart.operators.combine import enrich, union_branches
 from ordermart.operators.keys import fact_key
@@ -81,7 +81,7 @@ def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status:
     item_events = order_status.filter(F.col("status_id").isin(*CLOSED_ITEM)).select(
         *ITEM_KEYS, F.col("status_id").alias("_ievent"), F.col("status_datetime").alias("_itime"),
         F.col("status_user_login").alias("item_status_user_login_id"))
-    items = order_item.filter(F.col("status_id").isin(*CLOSED_ITEM)).select(
+    items = order_item.filter(F.col("status_id").isin(*CLOSED_ITEM) & item_problem().isNull()).select(
         *ITEM_KEYS, "ship_group_seq_id", "requested_ship_meth_type_id",
         F.col("external_id").alias("item_external_id"), F.col("status_id").alias("order_item_status_id"),
         whole_number("quantity", "quantity", strict=False).alias("ordered_quantity"), "product_id", "item_description",
@@ -138,13 +138,14 @@ def transfer_order_item_fact(order_header: DataFrame, order_item: DataFrame, ord
 MANUALLY_ADDED = "Manually Added"
 
 
-def unlisted_receipts(shipment_receipt: DataFrame, order_item: DataFrame) -> DataFrame:
-    """Accepted quantity and last receipt time per order and product received without an order line."""
-    lines = order_item.select("order_id", "product_id").distinct()
+def unlisted_receipts(shipment_receipt: DataFrame) -> DataFrame:
+    """Accepted quantity and last receipt time per order and product of receipts that name no order line.
+
+    The product may be on the order as well: such receipts count too.
+    """
     receipts = shipment_receipt.filter(F.col("order_id").isNotNull() & F.col("order_item_seq_id").isNull())
-    return receipts.join(lines, on=["order_id", "product_id"], how="left_anti") \
-        .groupBy("order_id", "product_id").agg(F.sum("quantity_accepted").alias("received_quantity"),
-                                               F.max("datetime_received").alias("received_date"))
+    return receipts.groupBy("order_id", "product_id").agg(F.sum("quantity_accepted").alias("received_quantity"),
+                                                          F.max("datetime_received").alias("received_date"))
 
 
 def transfer_manual_receipts(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
@@ -164,7 +165,7 @@ def transfer_manual_receipts(order_header: DataFrame, order_item: DataFrame, ord
         F.col("status_user_login").alias("status_user_login_id"))
     groups = order_item_ship_group.select("order_id", F.col("facility_id").alias("origin_facility_id"),
                                           F.col("order_facility_id").alias("destination_facility_id"))
-    rows = unlisted_receipts(shipment_receipt, order_item).join(orders, on="order_id", how="inner") \
+    rows = unlisted_receipts(shipment_receipt).join(orders, on="order_id", how="inner") \
         .join(order_events, on="order_id", how="inner").join(groups, on="order_id", how="inner")
     o_done = when_status("_oevent", "ORDER_COMPLETED", "_otime")
     o_cancel = when_status("_oevent", "ORDER_CANCELLED", "_otime")

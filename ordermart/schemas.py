@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
+
+from ordermart.functions.codes import whole_number
 
 
 def parse_ddl(ddl: str) -> StructType:
@@ -17,11 +19,18 @@ def parse_ddl(ddl: str) -> StructType:
 
 
 def conform(df: DataFrame, ddl: str | StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to its types."""
+    """Select the schema's columns in order, cast to its types.
+
+    A decimal that goes into an integer column must be whole: a fraction fails
+    the job, where a plain cast would cut it off.
+    """
     schema = parse_ddl(ddl) if isinstance(ddl, str) else ddl
     cols = []
     for field in schema.fields:
-        if field.name in df.columns:
+        if field.name in df.columns and isinstance(field.dataType, IntegralType) and isinstance(
+                df.schema[field.name].dataType, DecimalType):
+            cols.append(whole_number(field.name, field.name).cast(field.dataType).alias(field.name))
+        elif field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -31,7 +31,7 @@ from ordermart.plans.landing import QUARANTINE_TABLE, agreement_table, load_land
 from ordermart.session import ensure_utc, run_folder
 from ordermart.sources import landed as L
 from ordermart.sources.store import TableStore
-from ordermart.sources.tables import Sources
+from ordermart.sources.tables import Sources, table_path
 
 QTY = "decimal(38,6)"
 
@@ -40,6 +40,8 @@ def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
                 max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
     """A file stream over the Parquet files under ``folder`` whose names match ``glob``.
 
+    A table may be one file or a folder of part files: name its own path as ``folder``.
+
     Subfolders are searched too (landing areas are often laid out by date).
     With ``archive_dir``, processed files are moved there once their batch
     has committed.
@@ -56,6 +58,11 @@ def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
     return reader.parquet(folder)
 
 
+def _writer(name: str, checkpoint: str) -> str:
+    """Who commits a batch. Batches are numbered anew with each checkpoint, so it is part of the name."""
+    return f"{name} {checkpoint}"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
          available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint) \
@@ -108,13 +115,15 @@ def adjustment_fact_stream(status_stream: DataFrame, order_status: DataFrame, or
     each batch; a touched order is rebuilt from its whole history and all of
     its rows are replaced.
     """
+    writer = _writer(table, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_batch(table, table, batch_id):
+        if store.committed_batch(table, writer, batch_id):
             return
         changed = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
         rebuilt = order_adjustment_fact(order_status.join(changed, "order_id", "left_semi"),
                                         order_adjustment.join(changed, "order_id", "left_semi"))
-        store.replace_units(table, rebuilt, changed, ["order_id"], writer=table, batch_id=batch_id)
+        store.replace_units(table, rebuilt, changed, ["order_id"], writer=writer, batch_id=batch_id)
     return _run(status_stream, handle, checkpoint, **kw)
 
 
@@ -126,6 +135,8 @@ def landing_stream(lines_stream: DataFrame, store: TableStore, checkpoint: str,
     replay; an interrupted batch is redone, which the per-key merges make
     harmless. The latest version of a key wins whatever order files arrive in.
     """
+    writer = _writer(writer, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.committed_batch(QUARANTINE_TABLE, writer, batch_id):
             return
@@ -161,7 +172,7 @@ def stream_item_milestones_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "streams")
     store = TableStore(spark, run)
-    _twice(lambda: item_milestones_stream(read_stream(spark, folder, "order_status.parquet"), store,
+    _twice(lambda: item_milestones_stream(read_stream(spark, table_path(folder, "order_status")), store,
                                           f"{run}/_checkpoints/item_milestones"))
     return store.read("item_milestones")
 
@@ -170,7 +181,7 @@ def stream_inventory_balance_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "streams")
     store = TableStore(spark, run)
-    _twice(lambda: inventory_balance_stream(read_stream(spark, folder, "inventory_item_detail.parquet"),
+    _twice(lambda: inventory_balance_stream(read_stream(spark, table_path(folder, "inventory_item_detail")),
                                             store, f"{run}/_checkpoints/inventory_balance"))
     return store.read("inventory_balance")
 
@@ -180,7 +191,7 @@ def stream_adjustment_fact_refresh_job(spark: SparkSession, folder: str) -> Data
     src = Sources(spark, folder)
     run = run_folder(spark, "streams")
     store = TableStore(spark, run)
-    _twice(lambda: adjustment_fact_stream(read_stream(spark, folder, "order_status.parquet"),
+    _twice(lambda: adjustment_fact_stream(read_stream(spark, table_path(folder, "order_status")),
                                           src.order_status, src.order_adjustment, store,
                                           f"{run}/_checkpoints/order_adjustment_fact"))
     return store.read("order_adjustment_fact")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from ordermart.plans import fulfillment as fu
 
 CASES = [

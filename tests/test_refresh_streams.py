@@ -4,11 +4,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from comparing import spark_rows
 from ordermart.plans import adjustments, fulfillment, inventory, refresh
 from ordermart.sources import landed as L
 from ordermart.sources.store import TableStore
-from ordermart.sources.tables import Sources
+from ordermart.sources.tables import Sources, read_table
 from ordermart.streaming import jobs as streams
 
 
@@ -142,3 +142,19 @@ def test_bucketed_upsert_rewrites_touched_buckets_only(spark):
     assert rows[("k1", "x")] == 100 and rows[("k3", None)] == 300 and rows[("new", "y")] == 7
     assert rows[("k2", "x")] == 2
     assert parts_before & set(store.head("t")["parts"])   # untouched buckets keep their files
+
+
+def test_new_checkpoint_and_part_files(spark, small, tmp_path):
+    """Tables in folders of part files; a new checkpoint on a table that exists skips nothing."""
+    for name in ("order_status", "order_adjustment", "inventory_item_detail"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    folder = f"{tmp_path}/in"
+    want = adjustments.order_adjustment_fact_frame(spark, small)
+    src, store = Sources(spark, folder), TableStore(spark, f"{tmp_path}/store")
+    for part, checkpoint in (("order_id < '5'", "first"), ("not order_id < '5'", "second")):
+        src.order_status.filter(part).write.parquet(f"{tmp_path}/{checkpoint}")
+        streams.adjustment_fact_stream(streams.read_stream(spark, f"{tmp_path}/{checkpoint}"), src.order_status,
+                                       src.order_adjustment, store, f"{tmp_path}/at-{checkpoint}").awaitTermination()
+    assert spark_rows(store.read("order_adjustment_fact"), want.columns) == spark_rows(want)
+    for job in (streams.stream_item_milestones_job, streams.stream_inventory_balance_job):
+        assert spark_rows(job(spark, folder)) == spark_rows(job(spark, small))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from comparing import assert_same_rows, duck_rows
 from ordermart.plans import orders, quality, routing, transfers
 
 CASES = [
@@ -70,7 +70,8 @@ def test_approx_quantiles_are_close_ranks(spark, folder):
 
 def test_facility_change_fact_keys_unique(spark, folder):
     df = routing.order_facility_change_fact_job(spark, folder)
-    assert len(df.columns) == 23
+    assert len(df.columns) == 23 and df.count() > 0
+    assert df.filter("routing_group_id is null or routing_run_id is null").isEmpty()
     assert df.select("order_facility_change_fact_id").distinct().count() == df.count()
 
 
@@ -85,7 +86,7 @@ def test_manual_receipts(spark):
     import datetime as dt
     from decimal import Decimal as D
     T = dt.datetime
-    # Made-up transfer rows for the test: one listed product, one received without an order line.
+    # Made-up transfer rows for the test: two products received without an order line, one of them also on the order.
     header = spark.createDataFrame([("T1", "#T1", "ORDER_COMPLETED", "TRANSFER_ORDER", T(2024, 1, 1), T(2024, 1, 1))],
                                    "order_id string, order_name string, status_id string, order_type_id string, "
                                    "entry_date timestamp, order_date timestamp") \
@@ -105,6 +106,7 @@ def test_manual_receipts(spark):
                                      "order_id string, order_item_seq_id string, product_id string, "
                                      "quantity_accepted decimal(26,6), datetime_received timestamp")
     rows = transfers.transfer_manual_receipts(header, items, status, groups, receipts).collect()
-    assert len(rows) == 2 and {r["destination_facility_id"] for r in rows} == {"ST_1", "ST_2"}
-    assert all(r["product_id"] == "P9" and r["received_quantity"] == D("3.000000") and
-               r["received_date"] == T(2024, 1, 6) and r["order_item_status_id"] == "Manually Added" for r in rows)
+    assert len(rows) == 4 and {r["destination_facility_id"] for r in rows} == {"ST_1", "ST_2"}
+    assert all(r["received_quantity"] == {"P9": D("3.000000"), "P1": D("5.000000")}[r["product_id"]] and
+               r["received_date"] == {"P9": T(2024, 1, 6), "P1": T(2024, 1, 4)}[r["product_id"]] and
+               r["order_item_status_id"] == "Manually Added" for r in rows)

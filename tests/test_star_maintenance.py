@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from comparing import spark_rows
 from ordermart.plans import adjustments, maintenance, star
 from ordermart.plans.inventory import inventory_fact_frame
 from ordermart.sources.avro import avro_schema, read_avro, write_avro
