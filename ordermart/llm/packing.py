@@ -74,7 +74,8 @@ class WordTokenizer:
 
     def _in_a_row(self, words: list[str]) -> list[bytes]:
         """Words as one text: each ends at a token that ends a word."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        found, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
         if len(ends) != len(words):
             return self._one_by_one(words)
