@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -34,8 +35,9 @@ PACKED = "row long, doc_id long, piece int, start long, length long, ids_crc32 l
          "settled boolean"
 
 
-# The vocabulary's own rule for where words end, applied to lower-case text.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The vocabulary's own rule for where words end, applied to lower-case text. Letters
+# come first: most words match at the first attempt, and no other part starts with one.
+WORDS = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")
 # Special tokens, and characters that case or white space rules treat in ways of their own.
 UNUSUAL = regex.compile("<\\||[\x1c-\x1f\x85\u0130\u03a3]")
 
@@ -83,6 +85,12 @@ class WordTokenizer:
         return [data[low:high] for low, high in zip(edges[:-1], edges[1:])]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process: the tasks it runs share the words it remembers."""
+    return WordTokenizer(path)
+
+
 def document_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """``doc_id`` and the pieces of every row: its ids and an end mark, cut only where longer than ``capacity``.
 
@@ -93,7 +101,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacit
 
     @F.arrow_udf(f"array<struct<{PIECES}>>".replace(" int", ":int").replace(" long", ":bigint"))
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = WordTokenizer(tokenizer)
+        ids_of = word_tokenizer(tokenizer)
         for texts in batches:
             counts, starts, lengths, sums = [], [], [], []
             for ids in (ids + end for low in range(0, len(texts), 64)
