@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.aggregates import sum_by_types
@@ -21,6 +21,8 @@ from ordermart.operators.combine import one_per_key, unique_lookup
 from ordermart.operators.keys import fact_key
 from ordermart.operators.slicing import current_status_events, unexpired
 from ordermart.schemas import APPEASEMENT_FACT, RETURN_ITEM_FACT, conform
+from ordermart.session import ensure_utc
+from ordermart.sources.tables import Sources
 
 RETURN_KEYS = ["return_id", "return_item_seq_id"]
 HEADER_SEQ = "_NA_"
@@ -35,6 +37,8 @@ PAYMENT_REFUNDED = "PAYMENT_REFUNDED"
 # every return row carries (also when the return has no such id).
 EXTERNAL_RETURN_ID_TYPE = "SHOPIFY_RTN_ID"
 DATA_SOURCE = "SHOPIFY"
+# Identifications that ended by this instant are left out.
+MID_2025 = dt.datetime(2025, 6, 30)
 
 
 def refunded_total(return_item_response: DataFrame, order_payment_preference: DataFrame) -> DataFrame:
@@ -132,3 +136,36 @@ def appeasement_fact(src: dict[str, DataFrame], as_of: dt.datetime, id_type: str
     shaped = conform(fact, APPEASEMENT_FACT).drop("appeasement_fact_id")
     keyed = fact_key(shaped, ["return_id", "order_id"], out="appeasement_fact_id")
     return conform(keyed, APPEASEMENT_FACT)
+
+
+def return_sources(return_header: DataFrame, order_header: DataFrame) -> dict[str, DataFrame]:
+    """The sources of both facts, from return rows that carry their items, events and payments as lists."""
+    def entries(name: str) -> DataFrame:
+        return return_header.select("return_id", F.inline(name))
+
+    responses = entries("return_item_response")
+    contacts = return_header.select(F.inline("order_contact_mech"))
+    lists = ("return_item", "return_status", "return_adjustment", "return_identification", "return_item_shipment")
+    return {name: entries(name) for name in lists} | {
+        "return_header": return_header,
+        "order_header": order_header,
+        "return_item_response": responses.select(
+            "return_id", "return_item_seq_id", "order_payment_preference.order_payment_preference_id"),
+        # A payment or contact that several returns name is one row.
+        "order_payment_preference": responses.select("order_payment_preference.*").dropDuplicates(
+            ["order_payment_preference_id"]),
+        "order_contact_mech": contacts.drop("postal_address"),
+        "postal_address": contacts.select("contact_mech_id", "postal_address.*").dropDuplicates(["contact_mech_id"]),
+    }
+
+
+def return_item_fact_job(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    src = Sources(spark, folder)
+    return return_item_fact(return_sources(src.return_header, src.order_header), MID_2025)
+
+
+def appeasement_fact_job(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    src = Sources(spark, folder)
+    return appeasement_fact(return_sources(src.return_header, src.order_header), MID_2025)

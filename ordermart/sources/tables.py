@@ -22,6 +22,10 @@ SOURCE_TABLES = (
     "product_average_cost",
     "enumeration",
     "landed_records",
+    "return_header",
+    "shipment",
+    "product",
+    "facility",
 )
 
 
