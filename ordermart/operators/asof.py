@@ -16,8 +16,9 @@ Plan, built to survive a key that holds a large share of all events:
   months instead of landing in one task, and each event meets only the few
   intervals of its own month rather than every version of its key.
 
-Both joins are plain equi-joins, so adaptive execution can broadcast a small
-version side or split skewed partitions at run time.
+The per-key aggregate is written out first. Its size is then known, so Spark
+broadcasts it when small; when it is large, both sides of the join come
+straight from a shuffle, and adaptive execution can split a hot key.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.sources.store import written
+
 
 def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str],
                      event_time: str, thru: str, value: str, out: str) -> DataFrame:
@@ -44,6 +47,7 @@ def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str]
         F.min(F.when(F.col(thru).isNull(), F.col(value))).alias("_open_v"),
     ).select(*keys, F.col("_first.end").alias("_first_end"), F.col("_first.v").alias("_first_v"),
              "_last_end", "_open_v")
+    summary = written(summary, "version-summary")
 
     ended = v.filter(F.col(thru).isNotNull()).groupBy(*keys, thru).agg(F.min(value).alias("_iv"))
     chain = Window.partitionBy(*keys).orderBy(thru)

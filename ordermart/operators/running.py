@@ -1,12 +1,10 @@
 """Running totals per key that stay balanced when one key holds most of the rows.
 
 A window partitioned by the key alone puts all of a hot key's rows into one
-task. Instead each key's time axis is cut into buckets sized from that key's
-own row count and time span, aiming at about ``rows_per_bucket`` rows per
-bucket: a busy key gets many narrow buckets, a quiet key a single one. Bucket
-totals (a map-side combined aggregate) give each bucket its opening balance,
-and the ordered sum runs within (key, bucket) only. Buckets are computed from
-values, so every branch of the plan and every retried task agrees on them.
+task. Instead each key's rows are cut into spans of time, an hour by default.
+The totals of the spans (a map-side combined aggregate) give each span its
+opening balance, and the ordered sum runs within (key, span) only. However
+far back a single old row lies, the spans of the others stay as they are.
 """
 
 from __future__ import annotations
@@ -18,26 +16,20 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], value: Column, out: str,
-                include_current: bool = True, rows_per_bucket: int = 100_000) -> DataFrame:
+                include_current: bool = True, span: str = "hour") -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to this one, ordered by ``time`` then ``tiebreak``.
 
-    ``time`` must be a non-null timestamp. With ``include_current=False`` the
-    sum stops just before the row. Rows equal in time and tie-break columns
-    are summed in an arbitrary but single order, as with any row frame.
+    ``time`` must be a non-null timestamp, ``span`` a unit of ``date_trunc``.
+    With ``include_current=False`` the sum stops just before the row. Rows
+    equal in time and tie-break columns are summed in an arbitrary but single
+    order, as with any row frame.
     """
-    t = F.unix_micros(F.col(time))
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-    span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(rows_per_bucket)) / F.col("_n")).cast("double"))
-    bucketed = df.withColumn("_v", value).join(stats, on=key, how="inner") \
-        .withColumn("_bucket", F.floor((t - F.col("_t0")).cast("double") / width)).drop("_n", "_t0", "_t1")
-    totals = bucketed.groupBy(key, "_bucket").agg(F.sum("_v").alias("_bucket_total"))
-    opening = totals.withColumn("_opening", F.coalesce(F.sum("_bucket_total").over(
-        Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
-        .drop("_bucket_total")
+    rows = df.withColumn("_v", value).withColumn("_span", F.date_trunc(span, time))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    opening = rows.groupBy(key, "_span").agg(F.sum("_v").alias("_total")).select(
+        key, "_span", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_opening"))
     end = Window.currentRow if include_current else -1
-    within = Window.partitionBy(key, "_bucket").orderBy(time, *tiebreak) \
-        .rowsBetween(Window.unboundedPreceding, end)
-    summed = bucketed.join(opening, on=[key, "_bucket"], how="inner") \
+    within = Window.partitionBy(key, "_span").orderBy(time, *tiebreak).rowsBetween(Window.unboundedPreceding, end)
+    summed = rows.join(opening, on=[key, "_span"], how="inner") \
         .withColumn(out, F.col("_opening") + F.coalesce(F.sum("_v").over(within), F.lit(0)))
-    return summed.drop("_v", "_bucket", "_opening")
+    return summed.drop("_v", "_span", "_opening")

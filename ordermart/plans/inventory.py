@@ -3,8 +3,8 @@
 ``inventory_item_detail`` is the largest source table, and one bulk item can
 hold a large share of its rows. Every per-item computation here is therefore
 either a plain aggregation (combined map-side before the shuffle, so a hot
-item costs no more than any other) or split into time buckets sized from the
-item's own row count before it needs an ordered pass over its rows.
+item costs no more than any other) or split into spans of time before it needs
+an ordered pass over its rows.
 """
 
 from __future__ import annotations
@@ -57,12 +57,12 @@ def inventory_item_detail_fact(detail: DataFrame, inventory_item: DataFrame,
     average cost version in force after the movement (forward as-of lookup).
     Variance notes come from the count result of the same item and physical
     inventory. Quantities become whole numbers; a fractional one fails the
-    build rather than being truncated.
+    build rather than being truncated. Movements are unique by item and
+    sequence, count results by item and physical inventory.
     """
     moves = located_movements(detail, inventory_item)
     variance = inventory_item_variance.select(
-        ITEM, "physical_inventory_id", F.col("change_by_user_login_id").alias("change_by_user_login"),
-        "comments").dropDuplicates([ITEM, "physical_inventory_id"])
+        ITEM, "physical_inventory_id", F.col("change_by_user_login_id").alias("change_by_user_login"), "comments")
     moves = moves.join(variance, on=[ITEM, "physical_inventory_id"], how="left")
     costs = weighted_average_costs(product_average_cost)
     moves = asof_next_expiry(moves, costs, ["product_id", "facility_id"], "effective_date", "thru_date",
@@ -78,7 +78,7 @@ def inventory_item_detail_fact(detail: DataFrame, inventory_item: DataFrame,
         "accounting_quantity_diff": whole_number("accounting_quantity_diff", "accounting_quantity_diff"),
     })
     fact = conform(shaped, INVENTORY_ITEM_DETAIL_FACT).drop("inventory_item_detail_fact_id")
-    keyed = fact_key(fact, [ITEM, SEQ], out="inventory_item_detail_fact_id")
+    keyed = fact_key(fact, [ITEM, SEQ], out="inventory_item_detail_fact_id", unique_grain=True)
     return conform(keyed, INVENTORY_ITEM_DETAIL_FACT)
 
 
@@ -96,9 +96,8 @@ def running_on_hand(detail: DataFrame) -> DataFrame:
     """On-hand balance after each movement of each item, in effective-time order.
 
     Rows are ordered by effective time, then sequence id; rows without an
-    effective time are left out. The prefix sum runs per item and time
-    bucket, buckets sized from the item's own row count, so a hot item is
-    spread over many tasks.
+    effective time are left out. The prefix sum runs per item and hour, so a
+    hot item is spread over many tasks.
     """
     rows = detail.filter(F.col("effective_date").isNotNull())
     out = running_sum(rows, ITEM, "effective_date", [SEQ], F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0)),
@@ -249,9 +248,10 @@ def build_inventory_item_detail_fact_job(spark: SparkSession, folder: str) -> Da
 
 
 def stable_fact_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_utc(spark)
-    fact = inventory_fact_frame(Sources(spark, folder))
-    return fact.select(F.col("inventory_item_detail_fact_id").alias("fact_key"), ITEM, SEQ)
+    """The key of every movement fact row; it depends on the movement alone, so no cost or count is read."""
+    src = Sources(spark, folder)
+    moves = located_movements(src.inventory_item_detail, src.inventory_item).select(ITEM, SEQ)
+    return fact_key(moves, [ITEM, SEQ], unique_grain=True).select("fact_key", ITEM, SEQ)
 
 
 PARTITIONED_COLUMNS = [ITEM, SEQ, "facility_id", "product_id", "effective_date", "quantity_on_hand_diff",

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from ordermart.operators.combine import upsert as upsert_rows
+from ordermart.session import run_folder
 
 COMMIT_SCHEMA = StructType([
     StructField("version", LongType(), False),
@@ -166,3 +167,11 @@ class TableStore:
         commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
         self._heads[name] = commit.first()
         return data_path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, kept as Parquet in a new folder under the warehouse root, and read back."""
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

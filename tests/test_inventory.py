@@ -56,6 +56,32 @@ def test_fact_keys_are_stable_across_partitionings(spark, small):
     assert spark_rows(a) == spark_rows(b)
 
 
+def test_keys_alone_equal_those_of_the_fact(spark, folder):
+    fact = inv.inventory_fact_frame(Sources(spark, folder))
+    keys = inv.stable_fact_keys_job(spark, folder)
+    assert spark_rows(keys) == spark_rows(fact, ["inventory_item_detail_fact_id", *keys.columns[1:]])
+
+
+def test_hot_item_is_split_in_the_cost_lookup(spark):
+    # Made-up rows: one product and place has nearly all events.
+    events = spark.range(40_000).selectExpr("if(id % 100 = 0, id, 0) AS k", "timestamp_seconds(id * 3600) AS t")
+    versions = spark.range(3_000).selectExpr("id AS k", "timestamp_seconds(id * 9000) AS thru", "id AS cost")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = asof_next_expiry(events, versions, ["k"], "t", "thru", "cost", "c")
+        assert len(found.collect()) == 40_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_hot_items_are_exact_shares(spark, folder):
     df = inv.approx_hot_inventory_items_job(spark, folder)
     want = duck_rows(folder, """
@@ -98,13 +124,14 @@ def test_asof_matches_brute_force(spark):
     assert got == _brute_force(events, versions)
 
 
-def test_running_sum_with_tiny_buckets_matches_one_window(spark, odd):
+@pytest.mark.parametrize("span", ["minute", "hour", "year"])
+def test_running_sum_in_spans_matches_one_window(spark, odd, span):
     from pyspark.sql import Window
     from ordermart.operators.running import running_sum
     rows = Sources(spark, odd).inventory_item_detail.filter(F.col("effective_date").isNotNull())
     value = F.coalesce(F.col("quantity_on_hand_diff"), F.lit(0))
     got = running_sum(rows, "inventory_item_id", "effective_date", ["inventory_item_detail_seq_id"], value, "r",
-                      rows_per_bucket=3)
+                      span=span)
     w = Window.partitionBy("inventory_item_id").orderBy("effective_date", "inventory_item_detail_seq_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = rows.withColumn("r", F.sum(value).over(w))
