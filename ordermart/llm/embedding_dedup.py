@@ -4,13 +4,15 @@ Every vector keeps a list of its nearest neighbours found so far. Lists start
 from vectors that lie next to each other in several random orders, and improve
 by comparing the neighbours of a vector with one another. A list full of
 near-duplicates is enlarged, so that it still leads elsewhere. After each turn
-an audit compares some vectors with all others and tells whether links are
-missing. Within the groups that the links form, links are counted exactly.
+an audit compares some vectors with all others and tells how many of those with
+links miss one. If too many still do in the end, all vectors are compared.
+Within the groups that the links form, links are counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ NEIGHBOURS = 8
 CHUNK = 256
 ORDERS = 6
 SLICE = 8192
+PORTION = 1 << 20  # numbers in the vectors that an audit compares with all others at a time
+AUDITED = 1000
 
 
 def _pairs(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
@@ -121,25 +125,78 @@ def improved(rows: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
     return groups.repartition("group").sortWithinPartitions("group").mapInArrow(_by_group(NEIGHBOURS), PAIRS)
 
 
-def found_links(rows: DataFrame, groups: DataFrame, threshold: float, audited: int = 200) -> float:
-    """The share of links, of about ``audited`` vectors compared with all others, that lie within the groups."""
-    labelled = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sample = labelled.orderBy(F.xxhash64("id", F.lit("audit"))).limit(audited).collect()
-    ids, components = (np.array([row[name] for row in sample]) for name in ("id", "component"))
-    vectors = np.array([row["vector"] for row in sample])
+def _joining(own: np.ndarray, ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Pairs of groups that links run between, as few as join the same groups.
+
+    ``own`` are the groups of the rows of ``linked``, ``ids`` those of its columns.
+    """
+    row, column = np.nonzero(linked)
+    first = linked.argmax(1)[row]
+    return np.unique(np.column_stack([np.where(column == first, own[row], ids[first]), ids[column]]), axis=0)
+
+
+def missing_links(rows: DataFrame, groups: DataFrame, threshold: float,
+                  enough: int | None = None) -> tuple[float, DataFrame]:
+    """The share of linked vectors whose links all lie within their group, and the links ``a``, ``b`` between groups.
+
+    Vectors are compared with all others, a portion at a time, until ``enough``
+    of them have links. Of a large group only the first vector is asked at the
+    start, so that it does not speak for the small ones. Where links are rare,
+    or without ``enough``, all are compared: then no link is missing beside
+    those returned, and the share is 1. The largest group is never asked as a
+    whole, since a link that leaves it has its other end elsewhere.
+    """
+    labelled = checkpointed(rows.join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), "vector"))
+    total, width = labelled.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sizes = groups.groupBy("component").count().filter(F.col("count") > max(100, total // 1000)).orderBy(F.desc("count"))
+    large = [row["component"] for row in sizes.collect()]
+    others = F.col("component").isin(large) & (F.col("id") != F.col("component"))
+    portion = max(PORTION // (width or 1), 1)
+    linked = whole = 0
+    between = []
+    for asked in (~others, others & ~F.col("component").isin(large[:1])):
+        pool = labelled.filter(asked)
+        portions = -(-pool.count() // portion)
+        for number in range(portions):
+            part = pool.filter(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(portions)) == number).toArrow()
+            if not len(part):
+                continue
+            found = checkpointed(labelled.mapInArrow(_against(part, threshold), "id long, missing boolean, a long, b long"))
+            between.append(found.filter("id is null").select("a", "b"))
+            seen = found.filter("id is not null").groupBy("id").agg(F.bool_or("missing").alias("missing")).agg(
+                F.count("*"), F.count_if(~F.col("missing"))).first()
+            linked, whole = linked + seen[0], whole + seen[1]
+            if enough and linked >= enough:
+                return whole / linked, reduce(DataFrame.union, between)
+    return 1.0, reduce(DataFrame.union, between, groups.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+
+
+def _against(part: pa.Table, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares rows with those of ``part``: which of these have links or miss one, and the links between groups."""
+    ids, components = (part.column(i).to_numpy() for i in range(2))
+    vectors = matrix(part.column(2).combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = together = 0
+        links, missing = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
         for batch in batches:
-            own, component = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            linked = (matrix(batch.column(2)) @ vectors.T >= threshold) & (own[:, None] != ids)
-            links += int(linked.sum())
-            together += int((linked & (component[:, None] == components)).sum())
-        yield pa.RecordBatch.from_pydict({"links": [links], "together": [together]})
+            own, component, others = batch.column(0).to_numpy(), batch.column(1).to_numpy(), matrix(batch.column(2))
+            for low in range(0, len(own), CHUNK):
+                part = slice(low, low + CHUNK)
+                linked = (others[part] @ vectors.T >= threshold) & (own[part, None] != ids)
+                links |= linked.any(0)
+                linked &= component[part, None] != components
+                if linked.any():
+                    missing |= linked.any(0)
+                    ends = _joining(component[part], components, linked)
+                    none = pa.nulls(len(ends))
+                    yield pa.RecordBatch.from_arrays([none.cast(pa.int64()), none.cast(pa.bool_()), pa.array(ends[:, 0]),
+                                                      pa.array(ends[:, 1])], ["id", "missing", "a", "b"])
+        none = pa.nulls(int(links.sum()), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(ids[links]), pa.array(missing[links]), none, none],
+                                         ["id", "missing", "a", "b"])
 
-    seen = labelled.select("id", "component", "vector").mapInArrow(run, "links long, together long").agg(
-        F.sum("links"), F.sum("together")).first()
-    return seen[1] / seen[0] if seen[0] else 1.0
+    return run
 
 
 class _Slice:
@@ -197,7 +254,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, enough: floa
 
     ``rows`` are as ``usable_vectors`` returns them. Two vectors are linked if
     their cosine is at least ``threshold``. The lists are refined until the
-    audit finds the share ``enough`` of all links, at most ``turns`` times.
+    share ``enough`` of the audited vectors miss no link. If they do not get
+    there in ``turns`` turns, every vector is compared with all others.
     """
 
     @F.arrow_udf("array<double>")
@@ -215,9 +273,14 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, enough: floa
         pairs = checkpointed(improved(rows, graph, threshold))
         links = links.union(pairs.filter(F.col("cosine") >= threshold))
         groups = checkpointed(connected_components(links.select("a", "b")).withColumnRenamed("node", "id"))
-        if found_links(rows, groups, threshold) >= enough:
+        share, missing = missing_links(rows, groups, threshold, AUDITED)
+        if share >= enough:
             break
         pairs = pairs.union(graph)
+    else:
+        _, missing = missing_links(rows, groups, threshold)
+    if not missing.isEmpty():
+        groups = checkpointed(connected_components(links.select("a", "b").union(missing)).withColumnRenamed("node", "id"))
     return groups.join(count_links(rows, groups, threshold), "id")
 
 

@@ -84,6 +84,23 @@ def test_links_of_near_duplicates(spark, vectors):
     assert all(found[int(b)].component == found[int(a)].component for a, b in zip(*np.nonzero(linked)))
 
 
+def test_isolated_pairs_count_beside_a_large_group(spark, monkeypatch):
+    """Made-up vectors: a third are copies of one another, the others pairs that the search is kept from finding."""
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(300, 32))
+    x = np.vstack([np.tile(rng.normal(size=32), (300, 1)), base, base + 0.2 * rng.normal(size=(300, 32))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    for name in ("first_neighbours", "improved"):
+        monkeypatch.setattr(embedding_dedup, name, lambda *_, search=getattr(embedding_dedup, name): search(*_).filter(
+            "a < 300 and b < 300"))
+    monkeypatch.setattr(embedding_dedup, "PORTION", 32 * 400)
+    want = {i: (299, 0) for i in range(300)} | {i: (1, 300 + i % 300) for i in range(300, 900)}
+    for audited in (1000, 50):  # more than have links; few, so that the audit fails and all are compared
+        monkeypatch.setattr(embedding_dedup, "AUDITED", audited)
+        found = embedding_dedup.near_duplicate_vectors(rows, turns=1).collect()
+        assert {row.id: (row.n_links, row.component) for row in found} == want
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 260)]
