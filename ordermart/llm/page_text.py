@@ -1,11 +1,12 @@
 """The main text of web pages, told from the template that pages of a host share.
 
 Pages are read as tokens: their containers, and their pieces of text. Tokens
-that occur equally often on each page of a host form a class. Where a text is
-in the class of its own container, it comes with the template, like a notice
-or a legal line, and is no content. What varies are the template's slots; the
-slot with most text is the main one. An article element, where there is one,
-marks the main slot by itself.
+that occur equally often on each page of a host form a class. A container all
+of whose texts are in its own class comes with the template, like a notice or
+a sharing line, and is no content, also within an article. Containers whose
+text varies are the template's slots; those with most text are main. An
+article element is a hint: its slots are main too, however short. Elements and
+class names that stand for navigation, adverts and the like are never main.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import xxhash
@@ -41,6 +43,7 @@ CONTAINERS = {"html", "body", "div", "section", "table", "ul", "ol", "dl", "cent
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "dt", "dd", "blockquote", "pre", "hr", "address",
           "figcaption", "caption", "summary", "details", "fieldset", "option", *CONTAINERS} - {"button"}
 FEWEST_PAGES = 3
+MAIN_SHARE = 0.2  # of the text in the largest slot
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,7 @@ def _opened(outer: Container, tag: str, attributes: str) -> Container:
 def page_blocks(page: str) -> Iterator[tuple[Container, str]]:
     """The containers and texts of a page in order; a container comes with an empty text when it opens."""
     stack = [Container("", "", False, False)]
+    named = None  # an open paragraph or the like with a class of its own
     place, pieces, lower = 0, [], None
 
     def block() -> str:
@@ -87,49 +91,52 @@ def page_blocks(page: str) -> Iterator[tuple[Container, str]]:
                 place = len(page) if end < 0 else page.find(">", end) + 1 or len(page)
         elif name in BLOCKS or name == "button":
             if text := block():
-                yield stack[-1], text
+                yield named or stack[-1], text
+            named = None
             if name in CONTAINERS and tag[1]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
                 del stack[depth or len(stack):]
             elif name in CONTAINERS:
                 stack.append(_opened(stack[-1], name, tag[3]))
                 yield stack[-1], ""
+            elif not tag[1] and NAMES.search(tag[3]):
+                named = _opened(stack[-1], name, tag[3])
+                yield named, ""
         elif name in ("br", "td", "th", "img"):
             pieces.append(" ")
     if text := block():
-        yield stack[-1], text
+        yield named or stack[-1], text
 
 
 def _token(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
-def page_tokens(page: str) -> list[tuple[int, int, int, str, int]]:
-    """Token, how often, the token of its container, the container's path and the characters of text.
+def page_tokens(page: str) -> list[tuple[int, int, int, str | None, int]]:
+    """Token, how often, the token of its container, the path if it is a container, and the characters of text.
 
-    The text of articles and of what lies beside the text is settled without a
-    template, so only their containers count.
+    What lies beside the text is never main, so it is left out.
     """
     found: Counter = Counter()
     for container, text in page_blocks(page):
-        if not text or not (container.main or container.aside):
+        if not container.aside:
             found[container.path, text] += 1
-    return [(_token(path, text), times, _token(path), path, len(text) * times)
+    within = {path: _token(path) for path, _ in found}
+    return [(_token(path, text) if text else within[path], times, within[path], None if text else path, len(text) * times)
             for (path, text), times in found.items()]
 
 
-def main_text(page: str, slot: str | None, template: set[int]) -> str:
-    """The main text: blocks of the article, else of the main slot, else all that is neither template nor beside it.
+def main_text(page: str, slots: list[str] | None, template: set[str]) -> str:
+    """The text of the main slots and the article, without the containers that come with the template.
 
-    Within the main slot nothing is dropped: articles of a host may share passages.
+    Where there is neither, all that is not beside the text counts. Within a
+    slot nothing is dropped: articles of a host may share passages.
     """
     blocks = [(container, text) for container, text in page_blocks(page) if text and not container.aside]
-    chosen = [text for container, text in blocks if container.main]
-    if not chosen:
-        chosen = [text for container, text in blocks if slot and (container.path + "/").startswith(slot + "/")]
-    if not chosen:
-        chosen = [text for container, text in blocks if _token(container.path, text) not in template]
-    return "\n".join(chosen)
+    varying = [(container, text) for container, text in blocks if container.path not in template]
+    under = tuple(f"{slot}/" for slot in slots or ())
+    chosen = [text for container, text in varying if container.main or f"{container.path}/".startswith(under)]
+    return "\n".join(chosen or [text for _, text in varying] or [text for container, text in blocks if container.main])
 
 
 def host_of(url: str) -> F.Column:
@@ -137,31 +144,42 @@ def host_of(url: str) -> F.Column:
 
 
 def host_templates(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
-    """For each ``host``: the path of its main ``slot``, and the ``template`` texts that are no content."""
-    kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64()), ("within", pa.int64()),
-                               ("path", pa.string()), ("chars", pa.int64())]))
+    """For each ``host``: the paths of its main ``slots``, and of the ``template`` containers that are no content."""
+    names = ("token", "times", "within", "path", "chars")
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64())
 
     @F.arrow_udf("array<struct<token:bigint,times:bigint,within:bigint,path:string,chars:bigint>>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = ("token", "times", "within", "path", "chars")
         for column in batches:
-            yield pa.array([[dict(zip(names, token)) for token in page_tokens(value.as_py() or "")]
-                            for value in column], kind)
+            found = [page_tokens(value.as_py() or "") for value in column]
+            columns = list(zip(*chain.from_iterable(found))) or [()] * len(names)
+            yield pa.ListArray.from_arrays(
+                pa.array(accumulate(map(len, found), initial=0), pa.int32()),
+                pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names))
 
     seen = pages.select(host_of(url).alias("host"), F.monotonically_increasing_id().alias("number"),
-                        tokens(F.col(page)).alias("tokens")).select("host", "number", F.inline("tokens"))
+                        F.xxhash64(page).alias("copy"), tokens(F.col(page)).alias("tokens")).select(
+        "host", "number", "copy", F.inline("tokens"))
     # Tokens with equal counts on every page have equal signatures.
-    classes = seen.groupBy("host", "token", "within").agg(
-        F.bit_xor(F.xxhash64("number", "times")).alias("signature"), F.count("*").alias("pages"),
-        F.first("path").alias("path"), F.sum("chars").alias("chars"))
-    classes = stored(classes.filter((F.col("pages") >= FEWEST_PAGES) | (F.col("chars") > 0)), "page-classes")
-    containers = classes.filter("token = within").select("host", "within", F.col("signature").alias("container"))
-    texts = classes.filter("token != within").join(containers, ["host", "within"], "left").withColumn(
-        "fixed", F.coalesce((F.col("signature") == F.col("container")) & (F.col("pages") >= FEWEST_PAGES), F.lit(False)))
-    slots = texts.groupBy("host", "path").agg(F.sum(F.when(~F.col("fixed"), F.col("chars")).otherwise(0)).alias("chars"),
-                                              F.collect_set(F.when(F.col("fixed"), F.col("token"))).alias("fixed"))
-    return slots.groupBy("host").agg(F.max_by("path", F.struct("chars", "path")).alias("slot"),
-                                     F.flatten(F.collect_list("fixed")).alias("template"))
+    counted = seen.groupBy("host", "within", "token").agg(
+        F.bit_xor(F.xxhash64("number", "times")).alias("signature"), F.sum("chars").alias("chars"),
+        F.max("path").alias("path"), F.count(F.when(F.col("path").isNotNull(), 1)).alias("pages"),
+        (F.min("copy") != F.max("copy")).alias("differ"))
+    classes = counted.groupBy("host", "within", "signature").agg(
+        F.sum("chars").alias("chars"), F.max("path").alias("path"), F.max("pages").alias("pages"),
+        F.bool_or(F.col("path").isNotNull() & F.col("differ")).alias("differ"))
+    enough = (F.col("pages") >= FEWEST_PAGES) & F.col("differ")  # copies of one page show no template
+    containers = stored(classes.groupBy("host", "within").agg(
+        F.max("path").alias("path"), F.max("pages").alias("pages"), F.bool_or("differ").alias("differ"),
+        F.sum("chars").alias("chars"), F.sum(F.when(F.col("path").isNotNull(), F.col("chars"))).alias("fixed"))
+        .filter("chars > 0").select("host", "path", enough.alias("enough"), F.when(
+            enough, F.col("chars") - F.col("fixed")).otherwise(F.col("chars")).alias("chars")), "page-containers")
+    largest = containers.groupBy("host").agg(F.max(F.struct("chars", "path")).alias("largest"))
+    main = (F.col("chars") > 0) & ((F.col("path") == F.col("largest.path"))
+                                   | (F.col("enough") & (F.col("chars") >= MAIN_SHARE * F.col("largest.chars"))))
+    return containers.join(largest, "host").groupBy("host").agg(
+        F.collect_list(F.when(main, F.col("path"))).alias("slots"),
+        F.collect_list(F.when(F.col("chars") == 0, F.col("path"))).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url", into: str = "text") -> DataFrame:
@@ -171,20 +189,20 @@ def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url", in
     template. Repeated rows stay. A column with the name ``into`` is replaced.
     """
     templates = stored(host_templates(pages, page, url), "page-templates").select(
-        F.col("host").alias("_template_host"), F.struct("slot", "template").alias("_template"))
+        F.col("host").alias("_template_host"), F.struct("slots", "template").alias("_template"))
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, found in batches:
-            yield pa.array([main_text(value.as_py() or "", *_slot_and_template(of.as_py()))
+            yield pa.array([main_text(value.as_py() or "", *_slots_and_template(of.as_py()))
                             for value, of in zip(column, found)], pa.string())
 
     joined = pages.join(templates, host_of(url) == F.col("_template_host"), "left")
     return joined.withColumn(into, extract(F.col(page), F.col("_template"))).drop("_template_host", "_template")
 
 
-def _slot_and_template(found: dict | None) -> tuple[str | None, set[int]]:
-    return (found["slot"], set(found["template"] or ())) if found else (None, set())
+def _slots_and_template(found: dict | None) -> tuple[list[str] | None, set[str]]:
+    return (found["slots"], set(found["template"] or ())) if found else (None, set())
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:

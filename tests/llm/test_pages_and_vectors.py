@@ -29,6 +29,17 @@ def test_templates_are_deduced_by_host(spark):
     assert page_text.extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_templates_decide_within_and_beside_articles(spark):
+    """Made-up pages: lines that every article repeats go, body text outside the article stays, copies keep theirs."""
+    rows = [(i, f"http://h.example.com/{i}", f"<article><h1>Title {i}</h1><div class=zz>Pass it on</div><p class=yy>Call us"
+             f"</p><p>Opening {i}</p></article><div class=rest><p>The story {i} goes on</p></div>") for i in range(5)]
+    rows += [(i, "http://copies.example.com/", "<article><p>Always the same</p></article>") for i in range(10, 15)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in page_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Title {i}\nOpening {i}\nThe story {i} goes on" for i in range(5)} | {
+        i: "Always the same" for i in range(10, 15)}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: random ones, a crowd, pairs and a chain of near copies, and unusable ones."""
