@@ -191,6 +191,24 @@ def test_lower_bound_never_exceeds_a_packing():
     assert packing.fewest_sequences(np.array([60, 60, 60]), 100) == 3
 
 
+def test_related_licences_are_told_apart():
+    """Notices, and whole texts in which one word in forty was deliberately changed for this test."""
+    start = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    end = "of the License, or (at your option) any later version."
+    by = "as published by the Free Software Foundation; either version"
+    texts = {f"This program {start} Affero General Public License {by} 3 {end}": "AGPL-3.0-or-later",
+             f"This library {start} Lesser General Public License {by} 2.1 {end}": "LGPL-2.1-or-later",
+             f"This program {start} Lesser General Public License {by} 3 {end}": "LGPL-3.0-or-later",
+             f"This program {start} General Public License {by} 2 {end}": "GPL-2.0-or-later",
+             "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0"}
+    for licence, text in licences.whole_texts():
+        words = ["changed" if i % 40 == 7 else word for i, word in enumerate(text.split())]
+        texts["some words before " + " ".join(words)] = licence
+    data, offsets = licences.byte_columns(licences.pa.array([text.lower() for text in texts]))
+    found = [[match[0] for match in matches] for matches in licences.LicenceScanner()(data, offsets)]
+    assert found == [[licence] for licence in texts.values()]
+
+
 def test_licence_passages(spark):
     long = dict(licences.TEMPLATES)["BSD-3-Clause"]
     texts = {1: "Some words. Released under the MIT License.", 2: "Licensed under CC BY-NC 4.0. Then more.",
