@@ -22,6 +22,7 @@ from ordermart.llm.frames import free_name, held_out, read_folder_table, trainin
 
 UNKNOWN = "und"
 WIDTH = 4096
+LEAST_SCORE = 0.5
 SCHEMA = "lang string, score double"
 
 # Language families by ISO 639-1 code. A language not listed is a family of its own.
@@ -144,6 +145,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
     return fit_language_model(rows[text].combine_chunks(), rows[lang].to_pylist())
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(model: LanguageModel, text: Column) -> Column:
     """A struct of language and score for each whole text.
 
@@ -161,8 +166,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
                  pa.array([float(s) for _, scores in found for s in scores], pa.float64())], ["lang", "score"])
 
     found = classify(F.lower(F.coalesce(text, F.lit(""))))
-    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(has_letter, found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+    return F.when(has_letter(text), found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -191,7 +195,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a recognisable language; the others are dropped."""
+    """Documents whose text has a recognisable language; the others are dropped.
+
+    Dropped are texts without a letter, and those that the model places with a
+    score under ``LEAST_SCORE``: they are about as unlike one language as the
+    next. Where no document has a declared language nothing can be learned, and
+    every text with a letter stays.
+    """
+    model = train(docs)
+    if not model.families:
+        return docs.filter(has_letter(F.col("text")))
     found = free_name(docs, "language")
-    return (docs.withColumn(found, language_of(train(docs), F.col("text")))
-            .filter(F.col(found)["lang"] != UNKNOWN).drop(found))
+    return (docs.withColumn(found, language_of(model, F.col("text")))
+            .filter((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= LEAST_SCORE)).drop(found))

@@ -46,6 +46,19 @@ def test_languages_are_told_apart(spark, docs):
     assert language_id.identify(docs, language_id.train(docs.limit(0))).filter("lang_pred != 'und'").isEmpty()
 
 
+def test_texts_without_a_language_go(spark):
+    """Made-up texts. Without declared languages all with letters stay; with them, those like no language go."""
+    words = {"en": "the house and the garden with", "fr": "la maison et le jardin avec", "pl": "dom oraz ogród przy szkole"}
+    rows = [(f"{lang}{i}", f"{text} {i}", lang) for lang, text in words.items() for i in range(20)]
+    docs = spark.createDataFrame([*rows, ("noise", "zq9x7kj5vw3", None), ("digits", "12 34", None)],
+                                 "doc_id string, text string, lang string")
+    clean = {row[0] for row in rows}
+    kept = language_id.keep_identified(spark, docs, "")
+    assert {row.doc_id for row in kept.collect()} == clean
+    kept = language_id.keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {row.doc_id for row in kept.collect()} == clean | {"noise"}
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(2)
     rows = []
