@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint_dir
@@ -40,6 +41,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``place``, each row's number from 0 in ``order``, and ``size``, the number of rows it counts among.
+
+    Rows are counted apart for each value of ``within``, whose columns must not
+    be null. They are sorted by range over all tasks, so no group of any size
+    meets in one. Rows that tie in ``order`` are numbered in any order.
+    """
+    part = F.shiftright("place", 33)  # the partition that monotonically_increasing_id numbered
+    keys = [*within, *order]
+    rows = checkpointed(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                        .withColumn("place", F.monotonically_increasing_id())).withColumn("_part", part)
+    group = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*within, "_part").agg(F.min("place").alias("_first"), F.count("*").alias("_rows"))
+    starts = stored(counts.select(*within, "_part", F.sum("_rows").over(group).alias("size"),
+                                  (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")),
+                    "row-numbers")
+    return (rows.join(starts, [*within, "_part"]).withColumn("place", F.col("place") + F.col("_shift"))
+            .select(*df.columns, "place", "size"))
+
+
 def held_out(doc_id: str | Column) -> Column:
     """True for the third of the documents that no model learns from."""
     key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
