@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,65 +30,107 @@ VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 PER_PARTITION = 20_000
-REMEMBERED = 500_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 PACKED = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, " \
          "settled boolean"
 
 
-# The vocabulary's own rule for where words end, applied to lower-case text. Letters
-# come first: most words match at the first attempt, and no other part starts with one.
-WORDS = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")
-# Special tokens, and characters that case or white space rules treat in ways of their own.
-UNUSUAL = regex.compile("<\\||[\x1c-\x1f\x85\u0130\u03a3]")
+# What the vocabulary's rule for where words end tells apart: white space, letters, numbers, the rest.
+SPACE, LETTER, NUMBER, OTHER = range(4)
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+WORD_END, TEXT_END = "\x01", "\x02"
+# Special tokens, the marks above, and characters that case or white space rules treat in ways of their own.
+UNUSUAL = regex.compile("<\\||[\x01\x02\x1c-\x1f\x85\u0130\u03a3]")
+LONGEST_WORD = 1000
+
+
+def character_classes() -> np.ndarray:
+    """The class of every code point."""
+    classes = np.full(0x110000, OTHER, np.uint8)
+    points = np.arange(0x110000, dtype="<u4")
+    points[0xD800:0xE000] = ord("?")  # surrogates are no characters
+    characters = points.tobytes().decode("utf-32-le")
+    for number, run in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(run, characters):
+            classes[found.start():found.end()] = number
+    return classes
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the code points from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
 class WordTokenizer:
-    """Token ids of whole texts, word by word.
+    """Token ids of whole texts under a vocabulary of words, whose ids follow the order of its merges.
 
-    The vocabulary never joins characters of two words, so a text's ids are
-    those of its words in a row. Words recur: their ids are remembered, in a
-    bounded table. Texts with unusual characters are tokenized as they are.
+    Word ends are found for many texts at once and marked by a character of
+    their own, which stands for the vocabulary's end-of-word suffix. The marked
+    words are then merged by rank. Texts with unusual characters or very long
+    words go through the vocabulary's own tokenizer, one at a time.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self.classes = character_classes()
+        byte_of, suffix = byte_alphabet(), "</w>"
+        ranks = {}
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            ends = token.endswith(suffix) and token != suffix
+            content = bytes(byte_of[character] for character in (token.removesuffix(suffix) if ends else token))
+            ranks[content + WORD_END.encode() * ends] = number
+        self.merger = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=ranks,
+                                        special_tokens={})
+        self.text_end = ranks[(TEXT_END + WORD_END).encode()]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         usual = [is_normalized("NFC", text) and not UNUSUAL.search(text) for text in texts]
-        split = [WORDS.findall(text.lower()) if plain else () for text, plain in zip(texts, usual)]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._in_a_row(new)))
-        known = self.known
-        return [b"".join([known[word] for word in words]) if plain else self._one_by_one([text])[0]
-                for text, words, plain in zip(texts, split, usual)]
-
-    def _one_by_one(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _in_a_row(self, words: list[str]) -> list[bytes]:
-        """Words as one text: each ends at a token that ends a word."""
-        found, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
-        return [data[low:high] for low, high in zip(edges[:-1], edges[1:])]
+        found = iter(self._together([text for text, plain in zip(texts, usual) if plain]))
+        return [next(found) if plain else self._alone(text) for text, plain in zip(texts, usual)]
+
+    def _alone(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        marked, longest = self._marked("".join(f"{text} {TEXT_END} " for text in texts).lower())
+        if longest > LONGEST_WORD:  # merging takes the square of a word's length
+            return [self._alone(texts[0])] if len(texts) == 1 else [self._together([text])[0] for text in texts]
+        ids = self.merger.encode_to_numpy(marked).astype("<u4")
+        ends = np.flatnonzero(ids == self.text_end)
+        return [ids[low:high].tobytes() for low, high in zip([0, *(ends[:-1] + 1)], ends)]
+
+    def _marked(self, text: str) -> tuple[str, int]:
+        """The words of a text without white space, each followed by a mark, and the longest one's length."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        classes = self.classes[points]
+        ends = np.append((classes[1:] != classes[:-1]) | (classes[:-1] == NUMBER), True) & (classes != SPACE)
+        # An apostrophe alone before letters takes a contraction's letters into its word.
+        quotes = np.flatnonzero((points[:-1] == ord("'")) & ends[:-1] & (classes[1:] == LETTER))
+        quotes = quotes[(quotes == 0) | (classes[quotes - 1] != OTHER)]
+        after = np.append(points, [0, 0])
+        for letters in CONTRACTIONS:
+            taken = quotes[np.all([after[quotes + 1 + n] == ord(letter) for n, letter in enumerate(letters)], axis=0)]
+            ends[taken] = False
+            ends[taken + len(letters)] = True
+        kept = classes != SPACE
+        place = np.cumsum(kept.astype(np.int8) + ends, dtype=np.int64) - 1 - ends
+        out = np.full(np.count_nonzero(kept) + np.count_nonzero(ends), ord(WORD_END), "<u4")
+        out[place[kept]] = points[kept]
+        return out.tobytes().decode("utf-32-le"), int(np.diff(place[ends], prepend=-2).max()) - 1
 
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each worker process: the tasks it runs share the words it remembers."""
+    """One tokenizer for each worker process, shared by the tasks that it runs."""
     return WordTokenizer(path)
 
 
