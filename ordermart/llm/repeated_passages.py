@@ -10,7 +10,7 @@ on into the next:
    smallest gram is the same. That gram decides the first bucket. Equal strings
    have equal smallest grams, so they always meet.
 2. In shared buckets, whole runs are compared. A run that an earlier document
-   holds too is settled.
+   holds too is settled, and so is a bucket whose runs are all alike.
 3. The strings of the runs left over are compared one by one.
 
 Identifiers are 64-bit hashes of content. Texts are dealt to homes of a few
@@ -35,7 +35,8 @@ LENGTH = 50
 HOME_BYTES = 8 << 20
 PORTION = 1 << 20
 MESSAGES = "part long, home long, ids binary, holders binary, carried binary"
-SHARED, EARLIER = 1, 2  # what is known of an identifier: several documents have it; one before this home's first has it
+TEXTS_A_TASK = 16  # homes
+SHARED, EARLIER = 1, 2  # what is known of an identifier: it has several holders; one comes before this home's first
 
 
 @dataclass
@@ -129,41 +130,51 @@ class Home:
 
 
 class Question:
-    """Identifiers sent from a home to where all equal ones meet: each once for its first and last document."""
-
-    def __init__(self, ids: np.ndarray, documents: np.ndarray, parts: int):
-        _, first, self.entry = np.unique(ids, return_index=True, return_inverse=True)
-        last = np.zeros(len(first), np.int64)
-        last[self.entry] = np.arange(len(ids))  # documents ascend, so the last occurrence is in the last of them
-        self.first, self.documents = documents[first], documents
-        self.part = (ids[first] >> np.uint64(20)) % np.uint64(parts)
-        order = np.lexsort([first, self.part])  # neighbours in a text stay neighbours, and compress well
-        self.order, self.sizes = order, np.bincount(self.part.astype(np.int64), minlength=parts)
-        self.ids, self.last = ids[first], documents[last]
-
-    def messages(self, home: int, carried: bytes) -> pa.Table:
+    """Identifiers sent from a home to where all equal ones meet: each once for its first and last holder.
+
+    A ``short`` question sends half of each identifier. Others may then seem
+    to share it, so it may only serve to leave identifiers out.
+    """
+
+    def __init__(self, ids: np.ndarray, holders: np.ndarray, parts: int, shift: int = 0, short: bool = False):
+        order = np.lexsort([holders, ids])
+        begins = np.flatnonzero(np.append(True, ids[order[1:]] != ids[order[:-1]])[:len(ids)])
+        sizes = np.diff(np.append(begins, len(ids)))
+        self.entry = np.empty(len(ids), np.int64)
+        self.entry[order] = np.repeat(np.arange(len(begins)), sizes)
+        first = order[begins]
+        self.ids, self.first, self.last = ids[first], holders[first], holders[order[begins + sizes - 1]]
+        self.holders, self.shift = holders, shift
+        part = ((self.ids >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+        self.order = np.lexsort([first, part])  # neighbours in a text stay neighbours, and compress well
+        self.sizes = np.bincount(part, minlength=parts)
+        if short:
+            self.ids = (self.ids >> np.uint64(32)).astype(np.uint32)
+
+    def messages(self, home: int, carried: bytes | None) -> pa.Table:
         parts = np.flatnonzero(self.sizes)
         edges = np.cumsum(self.sizes) - self.sizes
         rows = []
         for part in parts.tolist():
             own = self.order[edges[part]:edges[part] + self.sizes[part]]
             both = own[self.last[own] != self.first[own]]
-            rows.append((part, home, np.concatenate([self.ids[own], self.ids[both]]).tobytes(),
+            rows.append((part + self.shift, home, np.concatenate([self.ids[own], self.ids[both]]).tobytes(),
                          np.concatenate([self.first[own], self.last[both]]).tobytes(), None))
-        rows.append((home, home, None, None, carried))
+        if carried is not None:
+            rows.append((home, home, None, None, carried))
         return pa.table([pa.array(column, kind) for column, kind in
-                         zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                         zip(zip(*rows) if rows else [()] * 5, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
                         ["part", "home", "ids", "holders", "carried"])
 
     def answers(self, replies: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """For each identifier asked about: whether several documents have it, and whether one before its own."""
+        """For each identifier asked about: whether it has several holders, and whether one comes before its own."""
         flags = np.zeros(len(self.first), np.uint8)
         edges = np.cumsum(self.sizes) - self.sizes
-        for part, reply in replies.items():
+        for part in np.flatnonzero(self.sizes).tolist():
             own = self.order[edges[part]:edges[part] + self.sizes[part]]
-            flags[own] = reply[:len(own)]
+            flags[own] = replies[part + self.shift][:len(own)]
         found = flags[self.entry]
-        return found & SHARED > 0, (found & EARLIER > 0) | (self.documents > self.first[self.entry])
+        return found & SHARED > 0, (found & EARLIER > 0) | (self.holders > self.first[self.entry])
 
 
 def _reply(messages: pa.Table) -> pa.Table:
@@ -171,9 +182,11 @@ def _reply(messages: pa.Table) -> pa.Table:
     asked = [i for i, ids in enumerate(messages["ids"]) if ids.is_valid]
     replies = [None] * messages.num_rows
     if asked:
-        ids = [np.frombuffer(messages["ids"][i].as_buffer(), np.uint64) for i in asked]
-        sizes, ids = [len(own) for own in ids], np.concatenate(ids)
-        holders = np.concatenate([np.frombuffer(messages["holders"][i].as_buffer(), np.int64) for i in asked])
+        holders = [np.frombuffer(messages["holders"][i].as_buffer(), np.int64) for i in asked]
+        sizes, holders = [len(own) for own in holders], np.concatenate(holders)
+        ids = [messages["ids"][i].as_buffer() for i in asked]
+        width = sum(own.size for own in ids) // len(holders)
+        ids = np.concatenate([np.frombuffer(own, f"u{width}") for own in ids])
         order = np.lexsort([holders, ids])
         begins = np.flatnonzero(np.append(True, ids[order[1:]] != ids[order[:-1]]))
         ends = np.append(begins[1:], len(order)) - 1
@@ -205,20 +218,26 @@ def _rounds(length: int, parts: int) -> tuple[Callable, ...]:
     def ask_grams(texts: pa.Table) -> pa.Table:
         home = Home(texts, length)
         grams, _, documents = home.runs()
-        return Question(grams, documents, parts).messages(home.number, b"")
+        return Question(grams, documents, parts, short=True).messages(home.number, b"")
+
+    def about_runs(runs: tuple, shared: np.ndarray) -> tuple[Question, Question]:
+        """Which documents hold the same run, and which buckets hold different runs."""
+        grams, whole, documents = (column[shared] for column in runs)
+        return Question(whole, documents, parts), Question(grams, whole.view(np.int64), parts, shift=parts, short=True)
 
     def ask_runs(texts: pa.Table, replies: pa.Table) -> pa.Table:
         home, (flags, _) = Home(texts, length), _received(replies)
-        grams, whole, documents = home.runs()
-        shared, _ = Question(grams, documents, parts).answers(flags)
-        return Question(whole[shared], documents[shared], parts).messages(home.number, shared.astype(np.uint8).tobytes())
+        runs = home.runs()
+        shared, _ = Question(runs[0], runs[2], parts, short=True).answers(flags)
+        same, different = about_runs(runs, shared)
+        return pa.concat_tables([same.messages(home.number, shared.astype(np.uint8).tobytes()),
+                                 different.messages(home.number, None)])
 
     def ask_strings(texts: pa.Table, replies: pa.Table) -> pa.Table:
         home, (flags, carried) = Home(texts, length), _received(replies)
-        _, whole, documents = home.runs()
         state, shared = carried.copy(), carried > 0
-        _, earlier = Question(whole[shared], documents[shared], parts).answers(flags)
-        state[shared] += earlier
+        same, different = about_runs(home.runs(), shared)
+        state[shared] = np.where(same.answers(flags)[1], 2, different.answers(flags)[0])
         return Question(*home.strings(state == 1), parts).messages(home.number, state.tobytes())
 
     def remove(texts: pa.Table, replies: pa.Table) -> pa.Table:
@@ -265,11 +284,13 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     homes = total // home_bytes + 1
     texts = docs.select(F.pmod(F.xxhash64(key, text), F.lit(homes)).alias("home"), F.col(key).cast("long").alias("doc_id"),
                         F.col(text).alias("text"))
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), homes // TEXTS_A_TASK)
+    texts = texts.repartition(tasks, "home")
     first, *middle, last = _rounds(length, homes)
     messages = texts.groupBy("home").applyInArrow(first, MESSAGES)
     for step, shape in [*((step, MESSAGES) for step in middle),
                         (last, "doc_id long, kept binary, removed array<struct<start:bigint,stop:bigint>>")]:
-        replies = messages.groupBy("part").applyInArrow(_reply, MESSAGES)
+        replies = messages.repartition(tasks, "part").groupBy("part").applyInArrow(_reply, MESSAGES)
         messages = texts.groupBy("home").cogroup(replies.groupBy("home")).applyInArrow(step, shape)
     return messages.withColumnRenamed("doc_id", key)
 
