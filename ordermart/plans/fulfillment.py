@@ -4,8 +4,8 @@ The status history holds one row per transition; an item's status can repeat
 (double submissions at the same time, re-completions later). Milestones and
 brokering always look at the item's whole history. The fact has one row per
 latest completion (or cancellation) event of a single-unit sales item, ties
-kept, enriched with order, ship group, adjustment, milestone and brokering
-fields.
+kept, enriched with order, ship group, adjustment, milestone, brokering and
+shipment fields.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from ordermart.functions.codes import item_problem, whole_number
 from ordermart.functions.dates import cursor_text, date_key, hours_between
 from ordermart.operators.aggregates import status_milestones
-from ordermart.operators.combine import enrich, union_branches
+from ordermart.operators.combine import union_branches
 from ordermart.operators.keys import fact_key
 from ordermart.operators.latest import latest_row, latest_with_ties
 from ordermart.operators.slicing import current_status_events, cursor_slice
 from ordermart.plans.adjustments import HEADER_SEQ, item_adjustment_sums, order_shipping_charges
 from ordermart.schemas import ORDER_ITEM_FULFILLMENT_FACT, conform
-from ordermart.session import ensure_utc
+from ordermart.session import ensure_utc, run_folder
 from ordermart.sources.tables import Sources
 
 ITEM_KEYS = ["order_id", "order_item_seq_id"]
@@ -148,10 +148,31 @@ def daily_fulfilled_units_by_facility(order_header: DataFrame, order_item: DataF
 
 # The fulfillment fact.
 
-def _fact_base(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
-               order_item_ship_group: DataFrame, order_adjustment: DataFrame, status: str,
+def outcome_events(order_status: DataFrame, status: str, lo=None, hi=None) -> DataFrame:
+    """Items' events of ``status`` at their latest time, ties kept, with their earlier milestones.
+
+    ``events_in_window`` counts the item's timed events of that status in
+    ``lo``..``hi``. One aggregate over the history gives all of it.
+    """
+    event = F.when((F.col("status_id") == status) & F.col("status_datetime").isNotNull(),
+                   F.struct("status_datetime", "status_user_login"))
+    items = item_history(order_status).groupBy(*ITEM_KEYS).agg(
+        F.collect_list(event).alias("_events"),
+        *[F.max(F.when(F.col("status_id") == ITEM_MILESTONES[name], F.col("status_datetime"))).alias(name)
+          for name in ("item_created_date", "item_approved_date")])
+    latest = F.array_max("_events")["status_datetime"]
+    in_window = F.filter("_events", lambda e: (F.lit(lo).isNull() | (e["status_datetime"] >= F.lit(lo)))
+                         & (F.lit(hi).isNull() | (e["status_datetime"] <= F.lit(hi))))
+    return items.select(
+        *ITEM_KEYS, "item_created_date", "item_approved_date", F.size(in_window).alias("events_in_window"),
+        F.inline(F.filter("_events", lambda e: e["status_datetime"] == latest))) \
+        .withColumnRenamed("status_user_login", "fulfilled_by_user_login_id")
+
+
+def _fact_base(order_header: DataFrame, order_item: DataFrame, events: DataFrame,
+               order_item_ship_group: DataFrame, order_adjustment: DataFrame,
                ship_group_required: bool) -> DataFrame:
-    """Single-unit sales items at their latest event of ``status``, with order and ship group.
+    """Single-unit sales items at their latest events, with order, ship group and adjustments.
 
     Items that fail the quantity and price checks are quarantined and stay out.
     """
@@ -160,15 +181,13 @@ def _fact_base(order_header: DataFrame, order_item: DataFrame, order_status: Dat
         "item_description", whole_number("quantity", "quantity", strict=False).alias("quantity"),
         whole_number("cancel_quantity", "cancel_quantity", strict=False).alias("cancel_quantity"), "unit_price",
         F.col("status_id").alias("item_status_id"))
-    events = latest_item_events(order_status, status).select(
-        *ITEM_KEYS, "status_datetime", F.col("status_user_login").alias("_event_user"))
     headers = order_header.filter(F.col("order_type_id") == "SALES_ORDER").select(
         "order_id", F.col("status_id").alias("order_status"), "external_id", "order_name",
         "order_type_id", "product_store_id", "sales_channel_enum_id", "entry_date", "order_date",
         F.col("origin_facility_id").alias("order_origin_facility_id"), "priority")
     groups = order_item_ship_group.select(
         "order_id", "ship_group_seq_id", "shipment_method_type_id",
-        F.col("last_updated_stamp").alias("ship_group_created_stamp"), "facility_id")
+        F.col("last_updated_stamp").alias("ship_group_created_stamp"), "facility_id", F.lit(True).alias("_has_group"))
     base = (
         items.join(events, on=ITEM_KEYS, how="inner")
         .join(headers, on="order_id", how="inner")
@@ -187,148 +206,101 @@ SHIPMENT_MILESTONES = {"shipment_input_date": "SHIPMENT_INPUT", "shipment_packed
 SHIPPED = "SHIPMENT_SHIPPED"
 SALES_SHIPMENT = "SALES_SHIPMENT"
 
+# A shipment row holds its items, statuses, order links and route segments as
+# lists, so what belongs to one shipment is put together without any join.
 
-def shipment_milestones(shipment_status: DataFrame) -> DataFrame:
-    """Latest time of each shipment status per shipment."""
-    return status_milestones(shipment_status, ["shipment_id"], SHIPMENT_MILESTONES, time="status_date")
 
+def _status_time(code: str):
+    own = F.filter("shipment_status", lambda status: status["status_id"] == code)
+    return F.array_max(F.transform(own, lambda status: status["status_date"]))
 
-def route_details(shipments: dict[str, DataFrame], collapse_packages: bool = True) -> DataFrame:
-    """Route segments of each shipment with their destination address, as fact columns.
 
-    A segment is repeated once per package unless ``collapse_packages``.
-    """
-    seg = shipments["shipment_route_segment"].select(
-        "shipment_id", "shipment_route_segment_id", "tracking_id_number", "origin_facility_id",
-        "dest_facility_id", F.col("dest_contact_mech_id").alias("_dest_cm"), "actual_carrier_code",
-        "actual_cost")
-    if not collapse_packages and "shipment_package_route_seg" in shipments:
-        packages = shipments["shipment_package_route_seg"].select("shipment_id", "shipment_route_segment_id")
-        seg = seg.join(packages, on=["shipment_id", "shipment_route_segment_id"], how="left")
-    address = shipments["postal_address"].select(
-        F.col("contact_mech_id").alias("_dest_cm"), F.col("contact_mech_id").alias("dest_contact_mech_id"),
-        F.col("state_province_geo_id").alias("dest_state_province_geo_id"), F.col("city").alias("dest_city"),
-        F.col("address1").alias("dest_address1"), F.col("postal_code").alias("dest_postal_code"),
-        F.col("latitude").alias("dest_latitude"), F.col("longitude").alias("dest_longitude"))
-    return seg.join(address, on="_dest_cm", how="left").drop("_dest_cm", "shipment_route_segment_id")
-
-
-def _enrichment(order_status: DataFrame, order_facility_change: DataFrame, status: str,
-                lo=None, hi=None, shipments: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Milestones and last brokering of every item with an event of ``status`` in the window.
-
-    With shipment sources, completed items are reached through their shipped
-    sales shipments (on order and item, any ship group) and get shipment
-    milestones per shipment and shipped product; cancelled items keep an
-    unshipped sales shipment or none.
-    """
-    in_window = cursor_slice(item_history(order_status), "status_datetime", lo, hi,
-                             "status_id", status).select(*ITEM_KEYS).distinct()
-    milestones = item_status_milestones(order_status).select(*ITEM_KEYS, "item_created_date",
-                                                             "item_approved_date")
-    brokering = latest_brokering(order_facility_change).select(*ITEM_KEYS, "brokered_date",
-                                                               "brokered_comments")
-    out = in_window.join(milestones, on=ITEM_KEYS, how="left").join(brokering, on=ITEM_KEYS, how="left")
-    if shipments is None:
-        return out
-    links = shipments["order_shipment"].select(*ITEM_KEYS, "shipment_id", "shipment_item_seq_id")
-    heads = shipments["shipment"].select("shipment_id", F.col("shipment_type_id").alias("_type"),
-                                         F.col("status_id").alias("_shipment_status"))
-    marks = shipment_milestones(shipments["shipment_status"])
-    if status == "ITEM_COMPLETED":
-        shipped = heads.filter((F.col("_type") == SALES_SHIPMENT) & (F.col("_shipment_status") == SHIPPED))
-        lines = shipments["shipment_item"].select("shipment_id", "shipment_item_seq_id", "product_id")
-        reached = links.join(shipped, on="shipment_id", how="inner") \
-            .join(lines, on=["shipment_id", "shipment_item_seq_id"], how="inner")
-        return out.join(reached.select(*ITEM_KEYS, "shipment_id", "product_id"), on=ITEM_KEYS, how="inner") \
-            .join(marks, on="shipment_id", how="left")
-    reached = out.join(links.select(*ITEM_KEYS, "shipment_id"), on=ITEM_KEYS, how="left") \
-        .join(heads, on="shipment_id", how="left")
-    kept = reached.filter(((F.col("_type") == SALES_SHIPMENT) & (F.col("_shipment_status") != SHIPPED))
-                          | F.col("_type").isNull() & F.col("_shipment_status").isNull())
-    return kept.join(marks.drop("shipment_shipped_date"), on="shipment_id", how="left") \
-        .drop("_type", "_shipment_status", "shipment_id")
+def with_route(lines: DataFrame) -> DataFrame:
+    """Lines repeated for every route segment of their shipment and every package on it; both are optional."""
+    segments = lines.withColumn("_segment", F.explode_outer("shipment_route_segment"))
+    packages = segments.withColumn("_package", F.explode_outer("_segment.shipment_package_route_seg"))
+    address = F.col("_segment.postal_address")
+    columns = {name: F.col("_segment")[name] for name in (
+        "tracking_id_number", "origin_facility_id", "dest_facility_id", "dest_contact_mech_id", "actual_carrier_code",
+        "actual_cost")}
+    columns |= {f"dest_{name}": address[name] for name in (
+        "state_province_geo_id", "city", "address1", "postal_code", "latitude", "longitude")}
+    return packages.withColumns(columns).drop("_segment", "_package", "shipment_route_segment")
 
 
-def _in_window(df: DataFrame, cursor: str, lo, hi) -> DataFrame:
-    return df if lo is None and hi is None else cursor_slice(df, cursor, lo, hi)
+def shipment_lines(shipment: DataFrame) -> DataFrame:
+    """One row per order item sent in a shipment, with the shipment's type, status, milestones, items and route."""
+    return shipment.select(
+        "shipment_id", F.col("shipment_type_id").alias("_type"), F.col("status_id").alias("_shipment_status"),
+        *[_status_time(code).alias(name) for name, code in SHIPMENT_MILESTONES.items()],
+        "shipment_item", "shipment_route_segment", F.inline("order_shipment")).drop("quantity")
 
 
 def completed_fulfillment_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
                                order_item_ship_group: DataFrame, order_adjustment: DataFrame,
-                               order_facility_change: DataFrame, lo=None, hi=None,
-                               shipments: dict[str, DataFrame] | None = None,
-                               collapse_packages: bool = True) -> DataFrame:
-    """Fulfillment fact rows of completed single-unit sales items.
-
-    Built from full history; only rows whose completion time lies in
-    ``lo``..``hi`` are kept, and the enrichment gets the same window. With
-    ``shipments`` (order_shipment, shipment, shipment_item, shipment_status,
-    shipment_route_segment, postal_address and optionally
-    shipment_package_route_seg) an item needs a shipped shipment item on its
-    ship group, its product is the shipped one, and route, destination and
-    shipment milestones are filled. Without them those columns stay null and
-    the product is the ordered one.
+                               order_facility_change: DataFrame, shipment: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Fulfillment fact rows of completed and shipped single-unit sales items.
+
+    An item needs a shipped shipment item linked to it on its ship group, and
+    its product is the shipped one. Each latest completion, route segment and
+    package adds a row. Rows of sales shipments carry the milestones of item
+    and shipment and repeat for every timed completion of the item; on other
+    shipments these columns are null. Built from full history; only rows
+    whose completion lies in ``lo``..``hi`` are kept, and only completions in
+    that window repeat them.
     """
-    base = _fact_base(order_header, order_item, order_status, order_item_ship_group, order_adjustment,
-                      "ITEM_COMPLETED", ship_group_required=True) \
+    events = outcome_events(order_status, "ITEM_COMPLETED", lo, hi)
+    base = _fact_base(order_header, order_item, _in_window(events, "status_datetime", lo, hi), order_item_ship_group,
+                      order_adjustment, ship_group_required=True)
+    links = shipment_lines(shipment.filter(F.col("status_id") == SHIPPED))
+    same_item = F.filter("shipment_item", lambda item: item["shipment_item_seq_id"] == F.col("shipment_item_seq_id"))
+    shipped = with_route(links.withColumn("_item", F.explode(same_item))
+                         .withColumn("_shipped_product", F.col("_item.product_id"))
+                         .drop("_item", "shipment_item", "shipment_item_seq_id"))
+    brokering = latest_brokering(order_facility_change).select(*ITEM_KEYS, "brokered_date", "brokered_comments")
+    rows = base.join(shipped, on=[*ITEM_KEYS, "ship_group_seq_id"], how="inner") \
+        .join(brokering, on=ITEM_KEYS, how="left")
+    sales = F.col("_type").eqNullSafe(SALES_SHIPMENT)
+    milestones = ("item_created_date", "item_approved_date", "brokered_date", "brokered_comments", *SHIPMENT_MILESTONES)
+    repeats = F.when(sales, F.col("events_in_window")).otherwise(1)
+    rows = rows.withColumns({name: F.when(sales, F.col(name)) for name in milestones}) \
+        .withColumn("_repeat", F.explode(F.sequence(F.lit(1), repeats))) \
+        .withColumn("product_id", F.col("_shipped_product")) \
         .withColumnRenamed("status_datetime", "item_completed_date") \
-        .withColumnRenamed("_event_user", "fulfilled_by_user_login_id") \
         .withColumn("item_completed_date_dim_id", date_key("item_completed_date"))
-    keys = ITEM_KEYS
-    if shipments is not None:
-        shipped = shipments["shipment"].filter(F.col("status_id") == SHIPPED).select("shipment_id")
-        lines = shipments["order_shipment"].select(*ITEM_KEYS, "ship_group_seq_id", "shipment_id",
-                                                   "shipment_item_seq_id") \
-            .join(shipped, on="shipment_id", how="inner") \
-            .join(shipments["shipment_item"].select("shipment_id", "shipment_item_seq_id",
-                                                    F.col("product_id").alias("_shipped_product")),
-                  on=["shipment_id", "shipment_item_seq_id"], how="inner")
-        base = base.join(lines, on=[*ITEM_KEYS, "ship_group_seq_id"], how="inner") \
-            .withColumn("product_id", F.col("_shipped_product")) \
-            .join(route_details(shipments, collapse_packages), on="shipment_id", how="left")
-        keys = [*ITEM_KEYS, "shipment_id", "product_id"]
-    base = _in_window(base, "item_completed_date", lo, hi)
-    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_COMPLETED", lo, hi, shipments),
-                  keys)
-    return _keyed(fact)
+    return _keyed(rows)
+
+
+def _in_window(df: DataFrame, cursor: str, lo, hi) -> DataFrame:
+    return df if lo is None and hi is None else cursor_slice(df, cursor, lo, hi)
 
 
 def cancelled_fulfillment_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
                                order_item_ship_group: DataFrame, order_adjustment: DataFrame,
-                               order_facility_change: DataFrame, lo=None, hi=None,
-                               shipments: dict[str, DataFrame] | None = None,
-                               collapse_packages: bool = True) -> DataFrame:
+                               order_facility_change: DataFrame, shipment: DataFrame | None = None, lo=None,
+                               hi=None) -> DataFrame:
     """Fulfillment fact rows of cancelled single-unit sales items; the ship group is optional.
 
-    With ``shipments``, a row survives with no shipment on its ship group or
-    one that is not shipped (a shipment with a null status does not), and
-    carries that shipment's route and destination.
+    Without ``shipment`` there is one row per latest cancellation. With it, a
+    row survives with no shipment on its ship group or with one that is not
+    shipped (a shipment without a status does not count as such), and carries
+    that shipment's route; milestones of a shipment follow for sales shipments.
     """
-    base = _fact_base(order_header, order_item, order_status, order_item_ship_group, order_adjustment,
-                      "ITEM_CANCELLED", ship_group_required=False) \
-        .withColumnRenamed("status_datetime", "item_cancelled_date") \
-        .withColumnRenamed("_event_user", "fulfilled_by_user_login_id") \
-        .withColumn("item_cancelled_date_dim_id", date_key("item_cancelled_date"))
-    if shipments is not None:
-        links = shipments["order_shipment"].select(*ITEM_KEYS, F.col("ship_group_seq_id").alias("_sg"),
-                                                   F.col("shipment_id").alias("_link"))
-        heads = shipments["shipment"].select(F.col("shipment_id").alias("_link"),
-                                             F.col("shipment_id").alias("shipment_id"),
-                                             F.col("status_id").alias("_shipment_status"))
-        with_group = base.withColumn("_sg", F.when(F.col("facility_id").isNotNull()
-                                                   | F.col("shipment_method_type_id").isNotNull()
-                                                   | F.col("ship_group_created_stamp").isNotNull(),
-                                                   F.col("ship_group_seq_id")))
-        base = with_group.join(links, on=[*ITEM_KEYS, "_sg"], how="left") \
-            .join(heads, on="_link", how="left") \
-            .filter((F.col("_shipment_status") != SHIPPED) | F.col("shipment_id").isNull()) \
-            .join(route_details(shipments, collapse_packages), on="shipment_id", how="left") \
-            .drop("_sg", "_link", "_shipment_status")
-    base = _in_window(base, "item_cancelled_date", lo, hi)
-    fact = enrich(base, _enrichment(order_status, order_facility_change, "ITEM_CANCELLED", lo, hi, shipments),
-                  ITEM_KEYS)
-    return _keyed(fact)
+    events = _in_window(outcome_events(order_status, "ITEM_CANCELLED", lo, hi), "status_datetime", lo, hi)
+    rows = _fact_base(order_header, order_item, events, order_item_ship_group, order_adjustment,
+                      ship_group_required=False)
+    if shipment is not None:
+        links = with_route(shipment_lines(shipment).drop("shipment_item", "shipment_item_seq_id", "shipment_shipped_date")) \
+            .withColumnRenamed("ship_group_seq_id", "_group")
+        rows = rows.withColumn("_group", F.when(F.col("_has_group"), F.col("ship_group_seq_id"))) \
+            .join(links, on=[*ITEM_KEYS, "_group"], how="left") \
+            .filter(F.col("shipment_id").isNull() | (F.col("_shipment_status") != SHIPPED))
+        rows = rows.withColumns({name: F.when(F.col("_type") == SALES_SHIPMENT, F.col(name))
+                                 for name in ("shipment_input_date", "shipment_packed_date")})
+    brokering = latest_brokering(order_facility_change).select(*ITEM_KEYS, "brokered_date", "brokered_comments")
+    return _keyed(rows.join(brokering, on=ITEM_KEYS, how="left")
+                  .withColumnRenamed("status_datetime", "item_cancelled_date")
+                  .withColumn("item_cancelled_date_dim_id", date_key("item_cancelled_date")))
 
 
 FACT_GRAIN = ["order_id", "order_item_seq_id", "_outcome", "shipment_id", "product_id"]
@@ -343,19 +315,22 @@ def _keyed(fact: DataFrame) -> DataFrame:
     return conform(keyed, ORDER_ITEM_FULFILLMENT_FACT)
 
 
+# Source tables of the fulfillment fact, in the order the builders take them.
+FACT_TABLES = ("order_header", "order_item", "order_status", "order_item_ship_group", "order_adjustment",
+               "order_facility_change", "shipment")
+
+
 def fulfillment_fact(src_tables: dict[str, DataFrame], lo=None, hi=None) -> DataFrame:
     """Completed and cancelled rows together, as the fulfillment table holds them."""
-    args = [src_tables[n] for n in ("order_header", "order_item", "order_status",
-                                    "order_item_ship_group", "order_adjustment", "order_facility_change")]
+    args = [src_tables[name] for name in FACT_TABLES]
     return union_branches(completed_fulfillment_fact(*args, lo=lo, hi=hi),
-                          cancelled_fulfillment_fact(*args, lo=lo, hi=hi))
+                          cancelled_fulfillment_fact(*args[:-1], lo=lo, hi=hi))
 
 
 # Jobs over a folder of source tables.
 
-def _fact_sources(src: Sources) -> list[DataFrame]:
-    return [src.order_header, src.order_item, src.order_status, src.order_item_ship_group,
-            src.order_adjustment, src.order_facility_change]
+def fact_sources(src: Sources) -> dict[str, DataFrame]:
+    return {name: getattr(src, name) for name in FACT_TABLES}
 
 
 def item_status_milestones_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,13 +377,19 @@ def daily_fulfilled_units_by_facility_job(spark: SparkSession, folder: str) -> D
 
 
 def completed_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact, write it as a Parquet table of its own and return the stored rows."""
     ensure_utc(spark)
-    return completed_fulfillment_fact(*_fact_sources(Sources(spark, folder, colocate_orders=True)))
+    fact = completed_fulfillment_fact(**fact_sources(Sources(spark, folder, colocate_orders=True)))
+    path = f"{run_folder(spark, 'facts')}/order_item_fulfillment_fact"
+    fact.write.parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 def cancelled_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return cancelled_fulfillment_fact(*_fact_sources(Sources(spark, folder, colocate_orders=True)))
+    tables = fact_sources(Sources(spark, folder, colocate_orders=True))
+    del tables["shipment"]
+    return cancelled_fulfillment_fact(**tables)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), used
@@ -521,3 +502,63 @@ JOIN sg ON sg.order_id = items.order_id AND sg.ship_group_seq_id = items.ship_gr
 LEFT JOIN disc ON disc.order_id = items.order_id AND disc.order_item_seq_id = items.order_item_seq_id
 GROUP BY ALL
 """
+
+COMPLETED_FULFILLMENT_FACT_SQL = f"""
+WITH done AS ({LATEST_ITEM_COMPLETIONS_SQL}), m AS ({ITEM_STATUS_MILESTONES_SQL}), b AS ({LATEST_BROKERING_SQL}),
+every_done AS (
+  SELECT order_id, order_item_seq_id FROM order_status
+  WHERE status_id = 'ITEM_COMPLETED' AND status_datetime IS NOT NULL
+), sums AS (
+  SELECT order_id, order_item_seq_id,
+         sum(amount) FILTER (order_adjustment_type_id = 'EXT_PROMO_ADJUSTMENT') AS discount,
+         sum(amount) FILTER (order_adjustment_type_id = 'SALES_TAX') AS tax
+  FROM order_adjustment GROUP BY ALL
+), charges AS (
+  SELECT order_id, sum(amount) AS shipping FROM order_adjustment
+  WHERE order_adjustment_type_id IN ('SHIPPING_CHARGES', 'SHIPPING_SALES_TAX', 'EXT_SHIP_ADJUSTMENT') GROUP BY ALL
+), links AS (SELECT shipment_id, shipment_type_id, unnest(order_shipment, recursive := true)
+             FROM shipment WHERE status_id = 'SHIPMENT_SHIPPED'),
+lines AS (SELECT shipment_id, unnest(shipment_item, recursive := true) FROM shipment),
+moves AS (SELECT shipment_id, unnest(shipment_status, recursive := true) FROM shipment),
+dates AS (
+  SELECT shipment_id, max(status_date) FILTER (status_id = 'SHIPMENT_INPUT') AS input,
+         max(status_date) FILTER (status_id = 'SHIPMENT_PACKED') AS packed,
+         max(status_date) FILTER (status_id = 'SHIPMENT_SHIPPED') AS shipped
+  FROM moves GROUP BY ALL
+), segments AS (SELECT shipment_id, unnest(shipment_route_segment) AS seg FROM shipment),
+packages AS (SELECT shipment_id, seg.shipment_route_segment_id AS segment_id, unnest(seg.shipment_package_route_seg) AS box
+             FROM segments)
+SELECT i.order_id, i.order_item_seq_id, h.status_id AS order_status, i.external_id AS item_external_id, h.order_date,
+       CAST(h.order_date AT TIME ZONE 'UTC' AS DATE) AS order_date_dim_id, charges.shipping AS shipping_charges,
+       lines.product_id, i.unit_price, done.status_datetime AS item_completed_date,
+       CASE WHEN t.sales THEN m.item_created_date END AS item_created_date,
+       CASE WHEN t.sales THEN m.item_approved_date END AS item_approved_date,
+       CASE WHEN t.sales THEN b.brokered_date END AS brokered_date,
+       CASE WHEN t.sales THEN b.brokered_comments END AS brokered_comments,
+       g.facility_id, g.last_updated_stamp AS ship_group_created_stamp, seg.dest_contact_mech_id,
+       seg.postal_address.city AS dest_city, seg.postal_address.latitude AS dest_latitude, seg.tracking_id_number,
+       links.shipment_id, CASE WHEN t.sales THEN dates.input END AS shipment_input_date,
+       CASE WHEN t.sales THEN dates.packed END AS shipment_packed_date,
+       CASE WHEN t.sales THEN dates.shipped END AS shipment_shipped_date,
+       seg.origin_facility_id, seg.dest_facility_id, seg.actual_cost, sums.discount AS item_disc_per_unit,
+       sums.tax AS item_tax_amount, done.status_user_login AS fulfilled_by_user_login_id
+FROM order_item i
+JOIN done USING (order_id, order_item_seq_id)
+JOIN order_header h ON h.order_id = i.order_id AND h.order_type_id = 'SALES_ORDER'
+JOIN order_item_ship_group g ON g.order_id = i.order_id AND g.ship_group_seq_id = i.ship_group_seq_id
+JOIN links ON links.order_id = i.order_id AND links.order_item_seq_id = i.order_item_seq_id
+          AND links.ship_group_seq_id = i.ship_group_seq_id
+JOIN lines ON lines.shipment_id = links.shipment_id AND lines.shipment_item_seq_id = links.shipment_item_seq_id
+CROSS JOIN LATERAL (SELECT coalesce(links.shipment_type_id = 'SALES_SHIPMENT', false) AS sales) t
+LEFT JOIN every_done e ON t.sales AND e.order_id = i.order_id AND e.order_item_seq_id = i.order_item_seq_id
+LEFT JOIN segments ON segments.shipment_id = links.shipment_id
+LEFT JOIN packages ON packages.shipment_id = segments.shipment_id
+                  AND packages.segment_id = segments.seg.shipment_route_segment_id
+LEFT JOIN dates ON dates.shipment_id = links.shipment_id
+LEFT JOIN m ON m.order_id = i.order_id AND m.order_item_seq_id = i.order_item_seq_id
+LEFT JOIN b ON b.order_id = i.order_id AND b.order_item_seq_id = i.order_item_seq_id
+LEFT JOIN sums ON sums.order_id = i.order_id AND sums.order_item_seq_id = i.order_item_seq_id
+LEFT JOIN charges ON charges.order_id = i.order_id
+WHERE i.quantity = 1 AND i.unit_price IS NOT NULL
+  AND (i.cancel_quantity IS NULL OR i.cancel_quantity = floor(i.cancel_quantity))
+"""

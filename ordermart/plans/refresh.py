@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ordermart.plans.adjustments import order_adjustment_fact
-from ordermart.plans.fulfillment import fulfillment_fact
+from ordermart.plans.fulfillment import fact_sources, fulfillment_fact
 from ordermart.session import ensure_utc, run_folder
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import Sources
@@ -152,9 +152,7 @@ def refresh_order_adjustment_fact_job(spark: SparkSession, folder: str) -> DataF
 def refresh_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     src = Sources(spark, folder)
-    tables = {n: getattr(src, n) for n in ("order_header", "order_item", "order_status",
-                                           "order_item_ship_group", "order_adjustment",
-                                           "order_facility_change")}
+    tables = fact_sources(src)
     store = TableStore(spark, run_folder(spark, "refresh"))
     ends = yearly_marks(fulfillment_arrivals(tables))
     for hi in ends:

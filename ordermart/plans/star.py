@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.plans.adjustments import HEADER_SEQ
 from ordermart.plans.dimensions import CALENDAR_FROM, CALENDAR_THRU, date_day_dimension, enumeration_dimension
 from ordermart.plans.inventory import inventory_fact_frame
-from ordermart.plans.fulfillment import fulfillment_fact
+from ordermart.plans.fulfillment import fact_sources, fulfillment_fact
 from ordermart.session import ensure_utc
 from ordermart.sources.tables import Sources
 
@@ -79,7 +79,5 @@ def inventory_movements_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_adjustments_to_fulfillment_job(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    fact = fulfillment_fact({name: getattr(src, name) for name in (
-        "order_header", "order_item", "order_status", "order_item_ship_group", "order_adjustment",
-        "order_facility_change")})
+    fact = fulfillment_fact(fact_sources(src))
     return link_adjustments_to_fulfillment(src.order_adjustment, fact)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from comparing import assert_same_rows
+from comparing import assert_same_rows, duck
 from ordermart.plans import fulfillment as fu
 
 CASES = [
@@ -40,3 +40,8 @@ def test_fulfillment_fact_keys_unique(spark, folder):
 def test_completed_fact_rows_are_latest_completions(spark, small):
     fact = fu.completed_fulfillment_fact_job(spark, small)
     assert fact.filter("item_completed_date is null or quantity <> 1 or order_type_id <> 'SALES_ORDER'").count() == 0
+
+
+def test_completed_fact_matches_reference_sql(spark, folder):
+    want = duck(folder).sql(fu.COMPLETED_FULFILLMENT_FACT_SQL).columns
+    assert_same_rows(fu.completed_fulfillment_fact_job(spark, folder), folder, fu.COMPLETED_FULFILLMENT_FACT_SQL, want)
