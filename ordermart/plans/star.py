@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.combine import union_branches
 from ordermart.plans.adjustments import HEADER_SEQ
-from ordermart.plans.dimensions import CALENDAR_FROM, CALENDAR_THRU, date_day_dimension, enumeration_dimension
+from ordermart.plans.dimensions import (CALENDAR_FROM, CALENDAR_THRU, MID_2025, catalog_products, date_day_dimension,
+                                        enumeration_dimension, known_facilities)
 from ordermart.plans.inventory import inventory_fact_frame
-from ordermart.plans.fulfillment import fact_sources, fulfillment_fact
-from ordermart.session import ensure_utc
+from ordermart.plans.fulfillment import completed_fulfillment_fact_job, fact_sources, fulfillment_fact
+from ordermart.plans.returns import appeasement_fact_job, return_item_fact_job
+from ordermart.session import ensure_utc, run_folder
 from ordermart.sources.tables import Sources
 
 ITEM_KEYS = ["order_id", "order_item_seq_id"]
@@ -50,21 +53,57 @@ def link_to_fulfillment(rows: DataFrame, fulfillment: DataFrame, keys: list[str]
     return rows.join(grain, on=keys, how="left")
 
 
-def link_adjustments_to_fulfillment(order_adjustment: DataFrame, fulfillment: DataFrame) -> DataFrame:
-    """Each adjustment with the fulfillment fact row and facility it belongs to.
+def link_facts_to_fulfillment(order_adjustment: DataFrame, returns: DataFrame, appeasements: DataFrame,
+                              fulfillment: DataFrame) -> DataFrame:
+    """Each adjustment, returned item and appeasement once, with the fulfillment fact row and facility it belongs to.
 
-    Item-level adjustments link on order and item, order-level ones (``_NA_``)
-    on the order. Where it links to several rows or facilities, the
-    adjustment carries none of them, only their number. ``link_grain`` says which link
-    was made ('item', 'order'); it is null when the fact has no such row.
+    Rows that name an item link on order and item; whole-order adjustments
+    (``_NA_``) and appeasements link on the order. A row that links to several
+    fact rows or facilities carries none of them, only their number.
+    ``link_grain`` says which link was made ('item', 'order'); it is null when
+    the fact has no such row.
     """
-    adjustments = order_adjustment.select("order_adjustment_id", *ITEM_KEYS, "order_adjustment_type_id", "amount")
+    rows = union_branches(
+        order_adjustment.select(F.lit("adjustment").alias("source"), F.col("order_adjustment_id").alias("source_id"), *ITEM_KEYS,
+                                F.col("order_adjustment_type_id").alias("type_id"), "amount"),
+        returns.select(F.lit("return").alias("source"), F.col("return_item_fact_id").alias("source_id"), *ITEM_KEYS,
+                       F.col("return_item_type_id").alias("type_id"), F.col("return_price").alias("amount")),
+        appeasements.select(F.lit("appeasement").alias("source"), F.col("appeasement_fact_id").alias("source_id"), "order_id",
+                            F.lit(HEADER_SEQ).alias("order_item_seq_id"), F.col("return_type_id").alias("type_id"), "amount"))
     whole_order = F.col("order_item_seq_id").eqNullSafe(HEADER_SEQ)
-    linked = [link_to_fulfillment(adjustments.filter(rows), fulfillment, keys).withColumn(
+    linked = [link_to_fulfillment(rows.filter(own), fulfillment, keys).withColumn(
         "link_grain", F.when(F.col("linked_rows").isNotNull(), F.lit(grain)))
-        for rows, keys, grain in ((whole_order, ["order_id"], "order"), (~whole_order, ITEM_KEYS, "item"))]
+        for own, keys, grain in ((whole_order, ["order_id"], "order"), (~whole_order, ITEM_KEYS, "item"))]
     return linked[0].unionByName(linked[1]).select(
-        *adjustments.columns, "order_item_fulfillment_fact_id", "facility_id", "linked_rows", "link_grain")
+        *rows.columns, "order_item_fulfillment_fact_id", "facility_id", "linked_rows", "link_grain")
+
+
+# The roles in which the fulfillment fact names a facility.
+FACILITY_ROLES = ("facility", "origin_facility", "dest_facility")
+
+
+def fulfillment_fact_star(fact: DataFrame, products: DataFrame, facilities: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Every fulfillment fact row once, with its product, its facilities in three roles and its completion day.
+
+    Dimension rows are unique on their keys; what has none keeps nulls. The
+    facility dimension is joined once for each role.
+    """
+    named = products.select("product_id", "product_name", F.col("primary_product_category_name").alias("category_name"), "sku",
+                            F.col("feature_color").alias("color"), F.col("feature_size").alias("size"))
+    days = date_dim.select(
+        F.col("date_value").alias("item_completed_date_dim_id"), F.col("day_name").alias("completed_day_name"),
+        F.col("year_and_month").alias("completed_year_and_month"), F.col("is_week_end").alias("completed_on_week_end"))
+    rows = fact.join(named, on="product_id", how="left").join(F.broadcast(days), on="item_completed_date_dim_id", how="left")
+    for role in FACILITY_ROLES:
+        columns = [F.col("facility_id").alias(f"{role}_id"), F.col("facility_name").alias(f"{role}_name")]
+        if role == "facility":
+            columns += [F.col("parent_type_id").alias("facility_kind"), F.col("state_province_geo_id").alias("facility_region")]
+        rows = rows.join(facilities.select(*columns), on=f"{role}_id", how="left")
+    return rows.select(
+        "order_item_fulfillment_fact_id", *ITEM_KEYS, "shipment_id", "product_id", "product_name", "category_name", "sku",
+        "color", "size", "facility_id", "facility_name", "facility_kind", "facility_region", "origin_facility_id",
+        "origin_facility_name", "dest_facility_id", "dest_facility_name", "item_completed_date_dim_id", "completed_day_name",
+        "completed_year_and_month", "completed_on_week_end", "unit_price", "actual_cost")
 
 
 # Jobs over a folder of source tables.
@@ -78,6 +117,17 @@ def inventory_movements_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_adjustments_to_fulfillment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjustments, returns and appeasements with their links. The fulfillment fact is built and stored once."""
+    ensure_utc(spark)
+    src = Sources(spark, folder, colocate_orders=True)
+    path = f"{run_folder(spark, 'facts')}/order_item_fulfillment_fact"
+    fulfillment_fact(fact_sources(src)).write.parquet(path)
+    return link_facts_to_fulfillment(src.order_adjustment, return_item_fact_job(spark, folder),
+                                     appeasement_fact_job(spark, folder), spark.read.parquet(path))
+
+
+def fulfillment_fact_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    fact = completed_fulfillment_fact_job(spark, folder)
     src = Sources(spark, folder)
-    fact = fulfillment_fact(fact_sources(src))
-    return link_adjustments_to_fulfillment(src.order_adjustment, fact)
+    return fulfillment_fact_star(fact, catalog_products(src.product), known_facilities(src.facility, MID_2025),
+                                 date_day_dimension(spark, CALENDAR_FROM, CALENDAR_THRU))

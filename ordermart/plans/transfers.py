@@ -64,12 +64,29 @@ def transfer_item_creation(order_status: DataFrame, lo=None, hi=None) -> DataFra
                          date_key("status_datetime").alias("order_item_creation_date_dim_id"))
 
 
+def sent_and_received(shipment: DataFrame) -> DataFrame:
+    """Order items in each shipment with quantity and time sent, repeated for every receipt of the shipped line.
+
+    A shipment that never left has no ``shipment_id`` and no shipped date, but
+    keeps its receipts. Quantities are null where they are not whole numbers.
+    """
+    lines = shipment.select("shipment_id", "shipment_status", "shipment_receipt", F.inline("order_shipment"))
+    shipped = F.filter("shipment_status", lambda status: status["status_id"] == "SHIPMENT_SHIPPED")
+    received = F.filter("shipment_receipt", lambda receipt: receipt["shipment_item_seq_id"] == F.col("shipment_item_seq_id"))
+    events = lines.withColumn("_shipped", F.explode_outer(shipped)).withColumn("_received", F.explode_outer(received))
+    return events.select(
+        *ITEM_KEYS, "ship_group_seq_id", whole_number("quantity", "quantity", strict=False).alias("shipped_quantity"),
+        F.when(F.col("_shipped").isNotNull(), F.col("shipment_id")).alias("shipment_id"),
+        F.col("_shipped.status_date").alias("shipped_date"),
+        whole_number("_received.quantity_accepted", "quantity_accepted", strict=False).alias("received_quantity"),
+        F.col("_received.datetime_received").alias("received_date"))
+
+
 def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
-                   order_item_ship_group: DataFrame) -> DataFrame:
-    """Items of closed transfers with ordered quantity, terminal dates and origin and destination.
+                   order_item_ship_group: DataFrame, shipment: DataFrame) -> DataFrame:
+    """Items of closed transfers with quantities and dates ordered, sent and received, origin and destination.
 
-    Shipment, shipped and received columns need the shipment and receipt
-    sources; without them they stay null.
+    An item sent in several lots, or received in several, has a row for each.
     """
     orders = closed_transfers(order_header).select(
         "order_id", "order_name", F.col("entry_date").alias("order_entry_date"),
@@ -94,6 +111,7 @@ def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status:
         .join(order_events, on="order_id", how="inner")
         .join(item_events, on=ITEM_KEYS, how="inner")
         .join(groups, on=["order_id", "ship_group_seq_id"], how="left")
+        .join(sent_and_received(shipment), on=[*ITEM_KEYS, "ship_group_seq_id"], how="left")
     )
     o_done = when_status("_oevent", "ORDER_COMPLETED", "_otime")
     o_cancel = when_status("_oevent", "ORDER_CANCELLED", "_otime")
@@ -111,20 +129,19 @@ def transfer_items(order_header: DataFrame, order_item: DataFrame, order_status:
 
 
 def transfer_order_item_fact(order_header: DataFrame, order_item: DataFrame, order_status: DataFrame,
-                             order_item_ship_group: DataFrame, lo=None, hi=None,
-                             shipment_receipt: DataFrame | None = None) -> DataFrame:
+                             order_item_ship_group: DataFrame, shipment: DataFrame, lo=None, hi=None) -> DataFrame:
     """The transfer order item fact.
 
-    Listed items and, when receipts are given, products received without an
-    order line fill one table. Rows are selected by closing time in
-    ``lo``..``hi`` and enriched with the item's creation events (searched
-    without a window, so an item created before the window still gets its
-    date); manual rows have no item sequence and so never match.
+    Listed items and products received without an order line fill one table.
+    Rows are selected by closing time in ``lo``..``hi`` and enriched with the
+    item's creation events (searched without a window, so an item created
+    before the window still gets its date); manual rows have no item sequence
+    and so never match.
     """
-    base = transfer_items(order_header, order_item, order_status, order_item_ship_group)
-    if shipment_receipt is not None:
-        base = union_branches(base, transfer_manual_receipts(order_header, order_item, order_status,
-                                                             order_item_ship_group, shipment_receipt))
+    receipts = shipment.select(F.inline("shipment_receipt"))
+    base = union_branches(
+        transfer_items(order_header, order_item, order_status, order_item_ship_group, shipment),
+        transfer_manual_receipts(order_header, order_item, order_status, order_item_ship_group, receipts))
     if lo is not None or hi is not None:
         base = cursor_slice(base, "_closed_at", lo, hi)
     created = transfer_item_creation(order_status).drop("order_status_id")
@@ -195,7 +212,7 @@ def transfer_order_item_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     src = Sources(spark, folder, colocate_orders=True)
     return transfer_order_item_fact(src.order_header, src.order_item, src.order_status,
-                                    src.order_item_ship_group)
+                                    src.order_item_ship_group, src.shipment)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), used

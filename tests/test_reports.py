@@ -1,6 +1,10 @@
 """Routing, order reports, monitors and transfers, against DuckDB."""
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import assert_same_rows, duck_rows
 from ordermart.plans import orders, quality, routing, transfers
@@ -78,13 +82,13 @@ def test_facility_change_fact_keys_unique(spark, folder):
 def test_transfer_fact_shape(spark, folder):
     df = transfers.transfer_order_item_fact_job(spark, folder)
     assert len(df.columns) == 40
+    filled = df.select(*[F.count(name) for name in ("shipped_quantity", "shipped_date", "received_quantity", "received_date")])
+    assert min(filled.first()) > 0 and df.filter("order_item_status_id = 'Manually Added'").count() > 0
     assert df.select("transfer_order_item_fact_id").distinct().count() == df.count()
     assert df.filter("order_completion_date is not null and order_cancellation_date is not null").count() == 0
 
 
 def test_manual_receipts(spark):
-    import datetime as dt
-    from decimal import Decimal as D
     T = dt.datetime
     # Made-up transfer rows for the test: two products received without an order line, one of them also on the order.
     header = spark.createDataFrame([("T1", "#T1", "ORDER_COMPLETED", "TRANSFER_ORDER", T(2024, 1, 1), T(2024, 1, 1))],
@@ -110,3 +114,21 @@ def test_manual_receipts(spark):
     assert all(r["received_quantity"] == {"P9": D("3.000000"), "P1": D("5.000000")}[r["product_id"]] and
                r["received_date"] == {"P9": T(2024, 1, 6), "P1": T(2024, 1, 4)}[r["product_id"]] and
                r["order_item_status_id"] == "Manually Added" for r in rows)
+
+
+def test_transfer_lots_and_receipts(spark):
+    """Made-up shipments: one lot received in two parts, one that never left, one without receipts."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    link = lambda item, line: [("T1", item, "G1", line, D(5))]
+    shipment = spark.createDataFrame([
+        ("S1", [("SHIPMENT_INPUT", day(1)), ("SHIPMENT_SHIPPED", day(2))], link("1", "01"),
+         [("01", D(2), day(4)), ("01", D(3), day(5)), ("02", D(9), day(6))]),
+        ("S2", [("SHIPMENT_INPUT", day(1))], link("1", "01"), [("01", D(1), None)]),
+        ("S3", [("SHIPMENT_SHIPPED", day(3))], link("2", "01"), None)],
+        "shipment_id string, shipment_status array<struct<status_id:string,status_date:timestamp>>, "
+        "order_shipment array<struct<order_id:string,order_item_seq_id:string,ship_group_seq_id:string,"
+        "shipment_item_seq_id:string,quantity:decimal(26,6)>>, "
+        "shipment_receipt array<struct<shipment_item_seq_id:string,quantity_accepted:decimal(26,6),datetime_received:timestamp>>")
+    found = {tuple(row)[1:] for row in transfers.sent_and_received(shipment).drop("ship_group_seq_id").collect()}
+    assert found == {("1", 5, "S1", day(2), 2, day(4)), ("1", 5, "S1", day(2), 3, day(5)), ("1", 5, None, None, 1, None),
+                     ("2", 5, "S3", day(3), None, None)}

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from comparing import spark_rows
-from ordermart.plans import adjustments, maintenance, star
+from comparing import assert_same_rows, duck, spark_rows
+from ordermart.plans import adjustments, maintenance, returns, star
+from ordermart.plans.dimensions import DATE_DAY_DIMENSION_SQL
+from ordermart.plans.fulfillment import COMPLETED_FULFILLMENT_FACT_SQL
 from ordermart.plans.inventory import inventory_fact_frame
 from ordermart.sources.avro import avro_schema, read_avro, write_avro
 from ordermart.sources.tables import Sources
@@ -21,11 +23,39 @@ def test_star_keeps_one_row_per_fact_row(spark, folder):
     assert known.filter(F.col("day_name").isNull()).count() == 0
 
 
-def test_links_keep_every_adjustment_once(spark, folder):
+def test_links_keep_every_row_once(spark, folder):
     df = star.link_adjustments_to_fulfillment_job(spark, folder)
-    adj = Sources(spark, folder).order_adjustment
-    assert df.count() == adj.count()
+    rows = {row["source"]: row["count"] for row in df.groupBy("source").count().collect()}
+    assert rows == {"adjustment": Sources(spark, folder).order_adjustment.count(),
+                    "return": returns.return_item_fact_job(spark, folder).count(),
+                    "appeasement": returns.appeasement_fact_job(spark, folder).count()}
     assert df.filter((F.col("link_grain") == "order") & (F.col("order_item_seq_id") != "_NA_")).count() == 0
+    assert df.filter("linked_rows is not null").select("source").distinct().count() == 3
+
+
+FULFILLMENT_STAR_SQL = """
+WITH days AS (""" + DATE_DAY_DIMENSION_SQL + """), p AS (SELECT * FROM product WHERE product_type IS NOT NULL),
+f AS (SELECT * FROM facility WHERE facility_type IS NOT NULL), fact AS (""" + COMPLETED_FULFILLMENT_FACT_SQL + """)
+SELECT fact.order_id, fact.order_item_seq_id, fact.shipment_id, fact.product_id, p.product_name,
+       p.product_category.category_name AS category_name,
+       (SELECT min(g.id_value) FROM (SELECT unnest(p.good_identification, recursive := true)) g
+        WHERE g.good_identification_type_id = 'SKU') AS sku,
+       f1.facility_name, f1.facility_type.parent_type_id AS facility_kind, f2.facility_name AS origin_facility_name,
+       f3.facility_name AS dest_facility_name, days.day_name AS completed_day_name, days.is_week_end AS completed_on_week_end,
+       fact.unit_price, fact.actual_cost
+FROM fact LEFT JOIN p ON p.product_id = fact.product_id
+LEFT JOIN f f1 ON f1.facility_id = fact.facility_id LEFT JOIN f f2 ON f2.facility_id = fact.origin_facility_id
+LEFT JOIN f f3 ON f3.facility_id = fact.dest_facility_id
+LEFT JOIN days ON days.date_value = CAST(fact.item_completed_date AT TIME ZONE 'UTC' AS DATE)
+"""
+
+
+def test_fulfillment_star_matches_reference_sql(spark, folder):
+    columns = duck(folder).sql(FULFILLMENT_STAR_SQL).columns
+    found = star.fulfillment_fact_star_job(spark, folder)
+    assert_same_rows(found, folder, FULFILLMENT_STAR_SQL, columns)
+    filled = found.select(*[F.count(name) for name in ("color", "size", "facility_region", "dest_facility_name")]).first()
+    assert min(filled) > 0
 
 
 def test_link_to_fulfillment_is_to_one(spark):
