@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.sources.store import written
+from ordermart.sources.tables import write_table
 
 
 def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str],
@@ -47,7 +47,7 @@ def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str]
         F.min(F.when(F.col(thru).isNull(), F.col(value))).alias("_open_v"),
     ).select(*keys, F.col("_first.end").alias("_first_end"), F.col("_first.v").alias("_first_v"),
              "_last_end", "_open_v")
-    summary = written(summary, "version-summary")
+    summary = write_table(summary, "version-summary")
 
     ended = v.filter(F.col(thru).isNotNull()).groupBy(*keys, thru).agg(F.min(value).alias("_iv"))
     chain = Window.partitionBy(*keys).orderBy(thru)

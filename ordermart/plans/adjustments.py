@@ -16,9 +16,8 @@ from ordermart.operators.aggregates import any_present, pivot_amounts, sum_by_ty
 from ordermart.operators.keys import grain_hash
 from ordermart.operators.slicing import cursor_slice
 from ordermart.schemas import ORDER_ADJUSTMENT_FACT, conform
-from ordermart.session import ensure_utc, run_folder
-from ordermart.sources.store import TableStore
-from ordermart.sources.tables import Sources
+from ordermart.session import ensure_utc
+from ordermart.sources.tables import Sources, write_table
 
 # Item sequence that marks a whole-order amount.
 HEADER_SEQ = "_NA_"
@@ -156,9 +155,7 @@ def order_adjustment_fact_frame(spark: SparkSession, folder: str) -> DataFrame:
 def build_order_adjustment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the adjustment fact, write it to the warehouse and return what was written."""
     ensure_utc(spark)
-    store = TableStore(spark, run_folder(spark, "order_adjustment_fact"))
-    store.write("order_adjustment_fact", order_adjustment_fact_frame(spark, folder))
-    return store.read("order_adjustment_fact")
+    return write_table(order_adjustment_fact_frame(spark, folder), "order_adjustment_fact")
 
 
 def order_adjustment_summary_by_month_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,8 @@ from ordermart.operators.latest import latest_row, latest_with_ties
 from ordermart.operators.slicing import current_status_events, cursor_slice
 from ordermart.plans.adjustments import HEADER_SEQ, item_adjustment_sums, order_shipping_charges
 from ordermart.schemas import ORDER_ITEM_FULFILLMENT_FACT, conform
-from ordermart.session import ensure_utc, run_folder
-from ordermart.sources.tables import Sources
+from ordermart.session import ensure_utc
+from ordermart.sources.tables import Sources, write_table
 
 ITEM_KEYS = ["order_id", "order_item_seq_id"]
 
@@ -380,9 +380,7 @@ def completed_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFram
     """Build the fact, write it as a Parquet table of its own and return the stored rows."""
     ensure_utc(spark)
     fact = completed_fulfillment_fact(**fact_sources(Sources(spark, folder, colocate_orders=True)))
-    path = f"{run_folder(spark, 'facts')}/order_item_fulfillment_fact"
-    fact.write.parquet(path)
-    return spark.read.schema(fact.schema).parquet(path)
+    return write_table(fact, "order_item_fulfillment_fact")
 
 
 def cancelled_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,7 @@ from ordermart.operators.running import running_sum
 from ordermart.operators.slicing import unexpired
 from ordermart.schemas import INVENTORY_ITEM_DETAIL_FACT, conform
 from ordermart.session import ensure_utc, run_folder
-from ordermart.sources.store import TableStore
-from ordermart.sources.tables import Sources
+from ordermart.sources.tables import Sources, write_table
 
 WEIGHTED_AVG_COST = "WEIGHTED_AVG_COST"
 QTY = "decimal(38,6)"
@@ -242,9 +241,7 @@ def inventory_fact_frame(src: Sources) -> DataFrame:
 def build_inventory_item_detail_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the movement fact, write it to the warehouse and return what was written."""
     ensure_utc(spark)
-    store = TableStore(spark, run_folder(spark, "inventory_item_detail_fact"))
-    store.write("inventory_item_detail_fact", inventory_fact_frame(Sources(spark, folder)))
-    return store.read("inventory_item_detail_fact")
+    return write_table(inventory_fact_frame(Sources(spark, folder)), "inventory_item_detail_fact")
 
 
 def stable_fact_keys_job(spark: SparkSession, folder: str) -> DataFrame:

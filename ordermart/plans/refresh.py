@@ -8,7 +8,8 @@ all leave the same table. The arrival cursor is the time a row was written
 (``last_updated_stamp``), not its business time, so rows written late are
 still picked up; a look-back interval re-reads the end of the previous
 window in case writes were committed out of order. The mark is saved only
-after the table write has been committed.
+after the table has been written. Only the parts of the table that hold a
+changed order are written anew.
 """
 
 from __future__ import annotations
@@ -16,36 +17,37 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ordermart.plans.adjustments import order_adjustment_fact
 from ordermart.plans.fulfillment import fact_sources, fulfillment_fact
+from ordermart.schemas import ORDER_ADJUSTMENT_FACT, ORDER_ITEM_FULFILLMENT_FACT
 from ordermart.session import ensure_utc, run_folder
-from ordermart.sources.store import TableStore
+from ordermart.sources.keyed import KeyedTable
 from ordermart.sources.tables import Sources
 
-MARKS_TABLE = "refresh_marks"
-MARK_SCHEMA = StructType([StructField("job", StringType(), False),
-                          StructField("mark", TimestampType(), False),
-                          StructField("saved_at", TimestampType(), False)])
+MARK_SCHEMA = "mark timestamp, saved_at timestamp"
 DEFAULT_LOOKBACK = dt.timedelta(days=7)
 
 
-def saved_mark(store: TableStore, job: str) -> dt.datetime | None:
-    if not store.exists(MARKS_TABLE):
-        return None
-    row = store.read(MARKS_TABLE).filter(F.col("job") == job).agg(F.max("mark")).first()
-    return row[0] if row else None
+class RefreshedFact:
+    """A fact kept by order, with the high-water mark of its refresh beside it."""
 
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, parts: int = 64):
+        self.spark, self.marks = spark, f"{root}/{name}_marks"
+        self.table = KeyedTable(spark, f"{root}/{name}", schema, ["order_id"], parts)
 
-def save_mark(store: TableStore, job: str, mark: dt.datetime) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    new = store.spark.createDataFrame([(job, mark, now)], MARK_SCHEMA)
-    if store.exists(MARKS_TABLE):
-        new = store.read(MARKS_TABLE).unionByName(new)
-    store.write(MARKS_TABLE, new.coalesce(1))
+    def saved_mark(self) -> dt.datetime | None:
+        try:
+            return self.spark.read.schema(MARK_SCHEMA).parquet(self.marks).agg(F.max("mark")).first()[0]
+        except AnalysisException:
+            return None
+
+    def save_mark(self, mark: dt.datetime) -> None:
+        self.spark.range(1).select(F.lit(mark).cast("timestamp").alias("mark"), F.current_timestamp().alias("saved_at")) \
+            .write.mode("append").parquet(self.marks)
 
 
 def changed_orders(arrivals: list[tuple[DataFrame, str]], lo: dt.datetime | None, hi: dt.datetime) -> DataFrame:
@@ -62,24 +64,16 @@ def changed_orders(arrivals: list[tuple[DataFrame, str]], lo: dt.datetime | None
     return out.filter(F.col("order_id").isNotNull()).distinct()
 
 
-def refresh_by_order(store: TableStore, table: str, job: str, hi: dt.datetime,
-                     arrivals: list[tuple[DataFrame, str]],
-                     rebuild: Callable[[DataFrame], DataFrame],
-                     lookback: dt.timedelta = DEFAULT_LOOKBACK,
-                     save: bool = True) -> dt.datetime:
-    """Bring ``table`` up to date through ``hi``; returns the mark it reached.
-
-    ``rebuild(changed)`` must return the full fact rows of the given orders.
-    """
-    mark = saved_mark(store, job)
-    lo = None if mark is None else mark - lookback
-    changed = changed_orders(arrivals, lo, hi).cache()
-    if changed.limit(1).count() > 0 or not store.exists(table):
-        store.replace_units(table, rebuild(changed), changed, ["order_id"], writer=job)
+def refresh_by_order(fact: RefreshedFact, hi: dt.datetime, arrivals: list[tuple[DataFrame, str]],
+                     rebuild: Callable[[DataFrame], DataFrame], lookback: dt.timedelta = DEFAULT_LOOKBACK,
+                     save: bool = True) -> None:
+    """Bring ``fact`` up to date through ``hi``. ``rebuild(changed)`` returns the full fact rows of the given orders."""
+    mark = fact.saved_mark()
+    changed = changed_orders(arrivals, None if mark is None else mark - lookback, hi).persist()
+    fact.table.replace_units(changed, rebuild(changed))
     changed.unpersist()
     if save:
-        save_mark(store, job, hi)
-    return hi
+        fact.save_mark(hi)
 
 
 def adjustment_arrivals(order_status: DataFrame, order_adjustment: DataFrame) -> list[tuple[DataFrame, str]]:
@@ -93,11 +87,14 @@ def rebuild_adjustments(order_status: DataFrame, order_adjustment: DataFrame) ->
     return rebuild
 
 
-def refresh_order_adjustment_fact(store: TableStore, order_status: DataFrame, order_adjustment: DataFrame,
-                                  hi: dt.datetime, **kw) -> dt.datetime:
-    return refresh_by_order(store, "order_adjustment_fact", "order_adjustment_fact", hi,
-                            adjustment_arrivals(order_status, order_adjustment),
-                            rebuild_adjustments(order_status, order_adjustment), **kw)
+def adjustment_fact(spark: SparkSession, root: str) -> RefreshedFact:
+    return RefreshedFact(spark, root, "order_adjustment_fact", ORDER_ADJUSTMENT_FACT)
+
+
+def refresh_order_adjustment_fact(fact: RefreshedFact, order_status: DataFrame, order_adjustment: DataFrame,
+                                  hi: dt.datetime, **kw) -> None:
+    refresh_by_order(fact, hi, adjustment_arrivals(order_status, order_adjustment),
+                     rebuild_adjustments(order_status, order_adjustment), **kw)
 
 
 def fulfillment_arrivals(tables: dict[str, DataFrame]) -> list[tuple[DataFrame, str]]:
@@ -106,8 +103,7 @@ def fulfillment_arrivals(tables: dict[str, DataFrame]) -> list[tuple[DataFrame,
             (tables["order_item_ship_group"], "last_updated_stamp")]
 
 
-def refresh_fulfillment_fact(store: TableStore, tables: dict[str, DataFrame], hi: dt.datetime,
-                             **kw) -> dt.datetime:
+def refresh_fulfillment_fact(fact: RefreshedFact, tables: dict[str, DataFrame], hi: dt.datetime, **kw) -> None:
     """Refresh the fulfillment fact: orders whose status history, adjustments or
     routing changed are rebuilt from full history (completed and cancelled rows)."""
     arrivals = fulfillment_arrivals(tables)
@@ -116,8 +112,7 @@ def refresh_fulfillment_fact(store: TableStore, tables: dict[str, DataFrame], hi
         scoped = {name: (df.join(changed, "order_id", "left_semi") if "order_id" in df.columns else df)
                   for name, df in tables.items()}
         return fulfillment_fact(scoped)
-    return refresh_by_order(store, "order_item_fulfillment_fact", "order_item_fulfillment_fact", hi,
-                            arrivals, rebuild, **kw)
+    refresh_by_order(fact, hi, arrivals, rebuild, **kw)
 
 
 def yearly_marks(arrivals: list[tuple[DataFrame, str]]) -> list[dt.datetime]:
@@ -140,21 +135,21 @@ def refresh_order_adjustment_fact_job(spark: SparkSession, folder: str) -> DataF
     ensure_utc(spark)
     src = Sources(spark, folder)
     status, adjustments = src.order_status, src.order_adjustment
-    store = TableStore(spark, run_folder(spark, "refresh"))
+    fact = adjustment_fact(spark, run_folder(spark, "refresh"))
     ends = yearly_marks(adjustment_arrivals(status, adjustments))
     for i, hi in enumerate(ends):
-        refresh_order_adjustment_fact(store, status, adjustments, hi, save=(i != 0))
+        refresh_order_adjustment_fact(fact, status, adjustments, hi, save=(i != 0))
         if i == 1:
-            refresh_order_adjustment_fact(store, status, adjustments, hi)
-    return store.read("order_adjustment_fact")
+            refresh_order_adjustment_fact(fact, status, adjustments, hi)
+    return fact.table.read()
 
 
 def refresh_fulfillment_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     src = Sources(spark, folder)
     tables = fact_sources(src)
-    store = TableStore(spark, run_folder(spark, "refresh"))
+    fact = RefreshedFact(spark, run_folder(spark, "refresh"), "order_item_fulfillment_fact", ORDER_ITEM_FULFILLMENT_FACT)
     ends = yearly_marks(fulfillment_arrivals(tables))
     for hi in ends:
-        refresh_fulfillment_fact(store, tables, hi)
-    return store.read("order_item_fulfillment_fact")
+        refresh_fulfillment_fact(fact, tables, hi)
+    return fact.table.read()

@@ -19,8 +19,8 @@ from ordermart.plans.dimensions import (CALENDAR_FROM, CALENDAR_THRU, MID_2025,
 from ordermart.plans.inventory import inventory_fact_frame
 from ordermart.plans.fulfillment import completed_fulfillment_fact_job, fact_sources, fulfillment_fact
 from ordermart.plans.returns import appeasement_fact_job, return_item_fact_job
-from ordermart.session import ensure_utc, run_folder
-from ordermart.sources.tables import Sources
+from ordermart.session import ensure_utc
+from ordermart.sources.tables import Sources, write_table
 
 ITEM_KEYS = ["order_id", "order_item_seq_id"]
 
@@ -120,10 +120,9 @@ def link_adjustments_to_fulfillment_job(spark: SparkSession, folder: str) -> Dat
     """Adjustments, returns and appeasements with their links. The fulfillment fact is built and stored once."""
     ensure_utc(spark)
     src = Sources(spark, folder, colocate_orders=True)
-    path = f"{run_folder(spark, 'facts')}/order_item_fulfillment_fact"
-    fulfillment_fact(fact_sources(src)).write.parquet(path)
+    fact = write_table(fulfillment_fact(fact_sources(src)), "order_item_fulfillment_fact")
     return link_facts_to_fulfillment(src.order_adjustment, return_item_fact_job(spark, folder),
-                                     appeasement_fact_job(spark, folder), spark.read.parquet(path))
+                                     appeasement_fact_job(spark, folder), fact)
 
 
 def fulfillment_fact_star_job(spark: SparkSession, folder: str) -> DataFrame:

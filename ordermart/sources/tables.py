@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.session import run_folder
+
 SOURCE_TABLES = (
     "order_header",
     "order_item",
@@ -38,6 +40,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a warehouse folder of its own and return the stored rows."""
+    path = f"{run_folder(df.sparkSession, 'tables')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Tables whose rows belong to one order; joins between them can share one partitioning.
 ORDER_KEYED = ("order_header", "order_item", "order_status", "order_adjustment", "order_item_ship_group",
                "order_facility_change")

@@ -1,16 +1,16 @@
 """Structured Streaming jobs: landed-file ingestion, fact refresh, milestones and stock balances.
 
 Every job reads its source as a file stream, keeps its progress in a
-checkpoint and writes through ``foreachBatch`` into a versioned warehouse
-table (stateful jobs use a key-bucketed table, so a batch rewrites only the
-buckets it touches). Two patterns make replays harmless:
+checkpoint and writes through ``foreachBatch`` into a keyed table, of which a
+batch rewrites only the parts it touches. Two patterns make replays harmless:
 
 * stateful aggregations (milestones, balances) run in Spark's state store
   and emit, per batch, the new totals of the keys they touched; the batch
   upserts those rows by key, so writing the same batch twice gives the same
   table;
-* rebuild jobs (adjustment fact, landed files) record the batch id with
-  each commit and skip a batch that was already committed.
+* rebuild jobs replace all rows of what a batch touched (adjustment fact) or
+  keep the latest version of each key (landed files), so doing it again
+  changes nothing.
 
 No watermark is set: late rows must still update their key, so state is
 kept per key for the life of the query (use the RocksDB state store
@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.aggregates import status_milestones
-from ordermart.plans.adjustments import order_adjustment_fact
 from ordermart.plans.fulfillment import ITEM_KEYS, ITEM_MILESTONES
-from ordermart.plans.landing import QUARANTINE_TABLE, agreement_table, load_landed
+from ordermart.plans.landing import LandedTables, batch_name
+from ordermart.plans.refresh import adjustment_fact, rebuild_adjustments
 from ordermart.session import ensure_utc, run_folder
 from ordermart.sources import landed as L
-from ordermart.sources.store import TableStore
+from ordermart.sources.keyed import KeyedTable
 from ordermart.sources.tables import Sources, table_path
 
 QTY = "decimal(38,6)"
@@ -58,11 +58,6 @@ def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
     return reader.parquet(folder)
 
 
-def _writer(name: str, checkpoint: str) -> str:
-    """Who commits a batch. Batches are numbered anew with each checkpoint, so it is part of the name."""
-    return f"{name} {checkpoint}"
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
          available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint) \
@@ -71,15 +66,26 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     return writer.start()
 
 
-def _upsert_batch(store: TableStore, table: str, keys: list[str]):
-    """Upsert each batch's rows by key, rewriting only the key buckets the batch touches."""
+def _upsert_batch(table: KeyedTable):
+    """Upsert each batch's rows by key. The batch is kept while it is written: its state must be computed once only."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_bucketed(table, batch, keys, writer=table, batch_id=batch_id)
+        batch.persist()
+        table.upsert(batch)
+        batch.unpersist()
     return handle
 
 
-def item_milestones_stream(status_stream: DataFrame, store: TableStore, checkpoint: str,
-                           table: str = "item_milestones", **kw) -> StreamingQuery:
+def milestone_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/item_milestones", "order_id string, order_item_seq_id string, " + ", ".join(
+        f"{name} timestamp" for name in ITEM_MILESTONES), ITEM_KEYS)
+
+
+def balance_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/inventory_balance", f"inventory_item_id string, on_hand {QTY}, available {QTY}, "
+                      "movements bigint, last_effective_date timestamp", ["inventory_item_id"])
+
+
+def item_milestones_stream(status_stream: DataFrame, table: KeyedTable, checkpoint: str, **kw) -> StreamingQuery:
     """Keep item lifecycle milestones current from the status history stream.
 
     The state store keeps each item's latest time per status; every batch
@@ -87,11 +93,10 @@ def item_milestones_stream(status_stream: DataFrame, store: TableStore, checkpoi
     """
     agg = status_milestones(status_stream.filter(F.col("order_item_seq_id").isNotNull()),
                             ITEM_KEYS, ITEM_MILESTONES)
-    return _run(agg, _upsert_batch(store, table, ITEM_KEYS), checkpoint, "update", **kw)
+    return _run(agg, _upsert_batch(table), checkpoint, "update", **kw)
 
 
-def inventory_balance_stream(detail_stream: DataFrame, store: TableStore, checkpoint: str,
-                             table: str = "inventory_balance", **kw) -> StreamingQuery:
+def inventory_balance_stream(detail_stream: DataFrame, table: KeyedTable, checkpoint: str, **kw) -> StreamingQuery:
     """Keep on-hand and available balances per item current from the movement stream."""
     agg = detail_stream.groupBy("inventory_item_id").agg(
         F.sum("quantity_on_hand_diff").alias("_on_hand"),
@@ -103,60 +108,39 @@ def inventory_balance_stream(detail_stream: DataFrame, store: TableStore, checkp
         F.coalesce("_on_hand", F.lit(0)).cast(QTY).alias("on_hand"),
         F.coalesce("_available", F.lit(0)).cast(QTY).alias("available"),
         "movements", "last_effective_date")
-    return _run(shaped, _upsert_batch(store, table, ["inventory_item_id"]), checkpoint, "update", **kw)
+    return _run(shaped, _upsert_batch(table), checkpoint, "update", **kw)
 
 
 def adjustment_fact_stream(status_stream: DataFrame, order_status: DataFrame, order_adjustment: DataFrame,
-                           store: TableStore, checkpoint: str, table: str = "order_adjustment_fact",
-                           **kw) -> StreamingQuery:
+                           table: KeyedTable, checkpoint: str, **kw) -> StreamingQuery:
     """Rebuild the adjustment fact rows of every order a status batch touches.
 
     ``order_status`` and ``order_adjustment`` are the full tables, read for
     each batch; a touched order is rebuilt from its whole history and all of
     its rows are replaced.
     """
-    writer = _writer(table, checkpoint)
+    rebuild = rebuild_adjustments(order_status, order_adjustment)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_batch(table, writer, batch_id):
-            return
-        changed = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-        rebuilt = order_adjustment_fact(order_status.join(changed, "order_id", "left_semi"),
-                                        order_adjustment.join(changed, "order_id", "left_semi"))
-        store.replace_units(table, rebuilt, changed, ["order_id"], writer=writer, batch_id=batch_id)
+        changed = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct().persist()
+        table.replace_units(changed, rebuild(changed))
+        changed.unpersist()
     return _run(status_stream, handle, checkpoint, **kw)
 
 
-def landing_stream(lines_stream: DataFrame, store: TableStore, checkpoint: str,
-                   enumeration: DataFrame | None = None, writer: str = "landing", **kw) -> StreamingQuery:
-    """Load each batch of newly landed files into the warehouse targets.
-
-    A batch whose last write (the quarantine) was committed is skipped on a
-    replay; an interrupted batch is redone, which the per-key merges make
-    harmless. The latest version of a key wins whatever order files arrive in.
-    """
-    writer = _writer(writer, checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_batch(QUARANTINE_TABLE, writer, batch_id):
-            return
-        load_landed(batch, store, enumeration=enumeration, writer=writer, batch_id=batch_id)
-    return _run(lines_stream, handle, checkpoint, **kw)
-
-
-def ingest_landing(spark: SparkSession, landing_folder: str, store: TableStore, checkpoint: str,
-                   archive_dir: str | None = None, enumeration: DataFrame | None = None,
-                   files_per_batch: int = 8) -> DataFrame:
+def ingest_landing(spark: SparkSession, landing_folder: str, tables: LandedTables, checkpoint: str,
+                   archive_dir: str | None = None, files_per_batch: int = 8) -> DataFrame:
     """Load every landed file not yet processed, then return the agreement table.
 
     Landed files are Parquet files of line records (file name, line number,
     content type, line, arrival time), one per landed file. The checkpoint
-    records which files were read, so a restart loads only new ones.
+    records which files were read, so a restart loads only new ones. The
+    latest version of a key wins whatever order files arrive in.
     """
     stream = read_stream(spark, landing_folder, schema=L.LANDED_SCHEMA,
                          max_files_per_trigger=files_per_batch, archive_dir=archive_dir)
-    landing_stream(stream, store, checkpoint, enumeration=enumeration).awaitTermination()
-    return agreement_table(store)
+    _run(stream, lambda batch, number: tables.load(batch, batch_name(checkpoint, number)), checkpoint).awaitTermination()
+    return tables.agreements()
 
 
 # Jobs over a folder of source tables. Each streams one source table, stops,
@@ -171,27 +155,27 @@ def _twice(start) -> None:
 def stream_item_milestones_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "streams")
-    store = TableStore(spark, run)
-    _twice(lambda: item_milestones_stream(read_stream(spark, table_path(folder, "order_status")), store,
+    table = milestone_table(spark, run)
+    _twice(lambda: item_milestones_stream(read_stream(spark, table_path(folder, "order_status")), table,
                                           f"{run}/_checkpoints/item_milestones"))
-    return store.read("item_milestones")
+    return table.read()
 
 
 def stream_inventory_balance_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run = run_folder(spark, "streams")
-    store = TableStore(spark, run)
+    table = balance_table(spark, run)
     _twice(lambda: inventory_balance_stream(read_stream(spark, table_path(folder, "inventory_item_detail")),
-                                            store, f"{run}/_checkpoints/inventory_balance"))
-    return store.read("inventory_balance")
+                                            table, f"{run}/_checkpoints/inventory_balance"))
+    return table.read()
 
 
 def stream_adjustment_fact_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     src = Sources(spark, folder)
     run = run_folder(spark, "streams")
-    store = TableStore(spark, run)
+    table = adjustment_fact(spark, run).table
     _twice(lambda: adjustment_fact_stream(read_stream(spark, table_path(folder, "order_status")),
-                                          src.order_status, src.order_adjustment, store,
+                                          src.order_status, src.order_adjustment, table,
                                           f"{run}/_checkpoints/order_adjustment_fact"))
-    return store.read("order_adjustment_fact")
+    return table.read()

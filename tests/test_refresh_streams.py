@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from comparing import spark_rows
 from ordermart.plans import adjustments, fulfillment, inventory, refresh
+from ordermart.plans import landing as landing_plans
 from ordermart.sources import landed as L
-from ordermart.sources.store import TableStore
 from ordermart.sources.tables import Sources, read_table
 from ordermart.streaming import jobs as streams
 
@@ -34,14 +34,14 @@ def _split_into_files(df, folder, column, parts):
 
 def test_adjustment_refresh_equals_full_build(spark, folder):
     src = Sources(spark, folder)
-    store = TableStore(spark, _scratch(spark, "refresh"))
+    fact = refresh.adjustment_fact(spark, _scratch(spark, "refresh"))
     status, adj = src.order_status, src.order_adjustment
     ends = refresh.yearly_marks(refresh.adjustment_arrivals(status, adj))
     for i, hi in enumerate(ends):
-        refresh.refresh_order_adjustment_fact(store, status, adj, hi, save=(i != 0))
-        refresh.refresh_order_adjustment_fact(store, status, adj, hi)
+        refresh.refresh_order_adjustment_fact(fact, status, adj, hi, save=(i != 0))
+        refresh.refresh_order_adjustment_fact(fact, status, adj, hi)
     full = adjustments.order_adjustment_fact(status, adj)
-    assert spark_rows(store.read("order_adjustment_fact"), full.columns) == spark_rows(full)
+    assert spark_rows(fact.table.read(), full.columns) == spark_rows(full)
 
 
 def test_refresh_job_matches_build(spark, small):
@@ -51,8 +51,7 @@ def test_refresh_job_matches_build(spark, small):
 
 def test_fulfillment_refresh_equals_full_build(spark, small):
     src = Sources(spark, small)
-    tables = {n: getattr(src, n) for n in ("order_header", "order_item", "order_status",
-                                           "order_item_ship_group", "order_adjustment", "order_facility_change")}
+    tables = fulfillment.fact_sources(src)
     got = refresh.refresh_fulfillment_fact_job(spark, small)
     full = fulfillment.fulfillment_fact(tables)
     assert spark_rows(got, full.columns) == spark_rows(full)
@@ -63,14 +62,14 @@ def test_milestone_stream_with_restarts(spark, folder):
     landing = _scratch(spark, "status-landing")
     _split_into_files(src.order_status, landing, "last_updated_stamp", 4)
     run = _scratch(spark, "milestones")
-    store = TableStore(spark, run)
+    table = streams.milestone_table(spark, run)
     for _ in range(2):
         q = streams.item_milestones_stream(streams.read_stream(spark, landing, "*.parquet",
                                                                max_files_per_trigger=1),
-                                           store, f"{run}/cp")
+                                           table, f"{run}/cp")
         q.awaitTermination()
     want = fulfillment.item_status_milestones(src.order_status)
-    assert spark_rows(store.read("item_milestones"), want.columns) == spark_rows(want)
+    assert spark_rows(table.read(), want.columns) == spark_rows(want)
 
 
 def test_balance_stream_with_restarts(spark, folder):
@@ -78,12 +77,12 @@ def test_balance_stream_with_restarts(spark, folder):
     landing = _scratch(spark, "detail-landing")
     _split_into_files(src.inventory_item_detail, landing, "last_updated_stamp", 3)
     run = _scratch(spark, "balances")
-    store = TableStore(spark, run)
+    table = streams.balance_table(spark, run)
     for _ in range(2):
         streams.inventory_balance_stream(streams.read_stream(spark, landing, "*.parquet", max_files_per_trigger=1),
-                                         store, f"{run}/cp").awaitTermination()
+                                         table, f"{run}/cp").awaitTermination()
     want = inventory.inventory_balance_by_item(src.inventory_item_detail)
-    assert spark_rows(store.read("inventory_balance"), want.columns) == spark_rows(want)
+    assert spark_rows(table.read(), want.columns) == spark_rows(want)
 
 
 def test_adjustment_stream_with_replayed_batch(spark, small):
@@ -91,17 +90,17 @@ def test_adjustment_stream_with_replayed_batch(spark, small):
     landing = _scratch(spark, "status-landing")
     _split_into_files(src.order_status, landing, "last_updated_stamp", 3)
     run = _scratch(spark, "adj-stream")
-    store = TableStore(spark, run)
+    table = refresh.adjustment_fact(spark, run).table
     streams.adjustment_fact_stream(streams.read_stream(spark, landing, max_files_per_trigger=1), src.order_status,
-                                   src.order_adjustment, store, f"{run}/cp").awaitTermination()
+                                   src.order_adjustment, table, f"{run}/cp").awaitTermination()
     # A replay of batch 1 (as after a failure before the checkpoint commit) changes nothing.
-    before = spark_rows(store.read("order_adjustment_fact"))
+    before = spark_rows(table.read())
     batch = spark.read.parquet(f"{landing}/part-001")
     changed = batch.select("order_id").distinct()
     rebuilt = adjustments.order_adjustment_fact(src.order_status.join(changed, "order_id", "left_semi"),
                                                 src.order_adjustment.join(changed, "order_id", "left_semi"))
-    store.replace_units("order_adjustment_fact", rebuilt, changed, ["order_id"])
-    after = spark_rows(store.read("order_adjustment_fact"))
+    table.replace_units(changed, rebuilt)
+    after = spark_rows(table.read())
     want = adjustments.order_adjustment_fact(src.order_status, src.order_adjustment)
     assert before == after == spark_rows(want)
 
@@ -114,47 +113,30 @@ def test_landing_stream_restart_and_archive(spark, folder):
     landing = _scratch(spark, "landing")
     archive = _scratch(spark, "archive")
     run = _scratch(spark, "ingest")
-    store = TableStore(spark, run)
+    table = landing_plans.LandedTables(spark, run)
     half = len(files) // 2
     for i, name in enumerate(files[:half]):
         lines.filter(F.col("file_name") == name).coalesce(1).write.parquet(f"{landing}/f{i:04d}")
-    streams.ingest_landing(spark, landing, store, f"{run}/cp", archive_dir=archive)
+    streams.ingest_landing(spark, landing, table, f"{run}/cp", archive_dir=archive)
     for i, name in enumerate(files[half:], start=half):
         lines.filter(F.col("file_name") == name).coalesce(1).write.parquet(f"{landing}/f{i:04d}")
-    got = streams.ingest_landing(spark, landing, store, f"{run}/cp", archive_dir=archive)
-    got = streams.ingest_landing(spark, landing, store, f"{run}/cp", archive_dir=archive)
+    got = streams.ingest_landing(spark, landing, table, f"{run}/cp", archive_dir=archive)
+    got = streams.ingest_landing(spark, landing, table, f"{run}/cp", archive_dir=archive)
     want = L.order_sales_agreements(L.classify_lines(lines))
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
-def test_bucketed_upsert_rewrites_touched_buckets_only(spark):
-    store = TableStore(spark, _scratch(spark, "bucketed"))
-    # Made-up keyed rows for the test, one with a null key part.
-    first = spark.createDataFrame([(f"k{i}", None if i == 3 else "x", i) for i in range(40)],
-                                  "k string, s string, v int")
-    store.upsert_bucketed("t", first, ["k", "s"], buckets=8)
-    parts_before = set(store.head("t")["parts"])
-    second = spark.createDataFrame([("k1", "x", 100), ("k3", None, 300), ("new", "y", 7)], "k string, s string, v int")
-    store.upsert_bucketed("t", second, ["k", "s"], buckets=8)
-    store.upsert_bucketed("t", second, ["k", "s"], buckets=8)
-    rows = {(r["k"], r["s"]): r["v"] for r in store.read("t").collect()}
-    assert len(rows) == 41 and store.read("t").count() == 41
-    assert rows[("k1", "x")] == 100 and rows[("k3", None)] == 300 and rows[("new", "y")] == 7
-    assert rows[("k2", "x")] == 2
-    assert parts_before & set(store.head("t")["parts"])   # untouched buckets keep their files
-
-
 def test_new_checkpoint_and_part_files(spark, small, tmp_path):
     """Tables in folders of part files; a new checkpoint on a table that exists skips nothing."""
     for name in ("order_status", "order_adjustment", "inventory_item_detail"):
         read_table(spark, small, name).repartition(3).write.parquet(f"{tmp_path}/in/{name}.parquet")
     folder = f"{tmp_path}/in"
     want = adjustments.order_adjustment_fact_frame(spark, small)
-    src, store = Sources(spark, folder), TableStore(spark, f"{tmp_path}/store")
+    src, table = Sources(spark, folder), refresh.adjustment_fact(spark, f"{tmp_path}/store").table
     for part, checkpoint in (("order_id < '5'", "first"), ("not order_id < '5'", "second")):
         src.order_status.filter(part).write.parquet(f"{tmp_path}/{checkpoint}")
         streams.adjustment_fact_stream(streams.read_stream(spark, f"{tmp_path}/{checkpoint}"), src.order_status,
-                                       src.order_adjustment, store, f"{tmp_path}/at-{checkpoint}").awaitTermination()
-    assert spark_rows(store.read("order_adjustment_fact"), want.columns) == spark_rows(want)
+                                       src.order_adjustment, table, f"{tmp_path}/at-{checkpoint}").awaitTermination()
+    assert spark_rows(table.read(), want.columns) == spark_rows(want)
     for job in (streams.stream_item_milestones_job, streams.stream_inventory_balance_job):
         assert spark_rows(job(spark, folder)) == spark_rows(job(spark, small))
