@@ -5,8 +5,10 @@ that occur equally often on each page of a host form a class. A container all
 of whose texts are in its own class comes with the template, like a notice or
 a sharing line, and is no content, also within an article. Containers whose
 text varies are the template's slots; those with most text are main. An
-article element is a hint: its slots are main too, however short. Elements and
-class names that stand for navigation, adverts and the like are never main.
+article element is a hint: its slots are main too, however short. A heading that
+every article repeats stays where text of the page follows it. What varies from
+page to page without being the article, like comments or related posts, no
+template can tell: there, elements and class names serve as hints.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import read_folder_table, stored
+from ordermart.llm.frames import free_name, read_folder_table, stored
 
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<!--|<[!?][^>]*>")
+# Attribute values in quotes may hold a ">".
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=(?:\s*(?:"[^"]*"|'[^']*'))?)*+)>|<!--|<[!?][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content is no text of the page.
@@ -38,7 +41,10 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "consent", "cookie", "cookies", "footer", "gdpr", "header", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social",
                "sponsor", "sponsored", "subscribe", "widget"}
+# In a name like "with-sidebar" or "comments-open" these tell that it describes the page, not the element.
+MODIFIERS = {"with", "without", "has", "no", "is", "open", "closed", "enabled", "disabled", "left", "right"}
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"html", "body", "div", "section", "table", "ul", "ol", "dl", "center", "figure", *MAIN, *ASIDE}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "dt", "dd", "blockquote", "pre", "hr", "address",
           "figcaption", "caption", "summary", "details", "fieldset", "option", *CONTAINERS} - {"button"}
@@ -56,19 +62,26 @@ class Container:
     aside: bool
 
 
+def _named_aside(names: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element holds something else. An article has headers of its own."""
+    words = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
+    told = set().union(*(own for own in words if own.isdisjoint(MODIFIERS)))
+    return not (ASIDE_NAMES - {"header"} if in_article else ASIDE_NAMES).isdisjoint(told)
+
+
 def _opened(outer: Container, tag: str, attributes: str) -> Container:
     names = " ".join(next(filter(None, groups), "") for groups in NAMES.findall(attributes)).lower() if "=" in attributes else ""
     beside = tag in ASIDE and not (tag == "header" and outer.main)
-    beside = beside or (tag not in ("html", "body", *MAIN) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
-    return Container(tag, f"{outer.path}/{tag}" + (f".{names}" if names else ""), outer.main or tag in MAIN,
-                     outer.aside or beside)
+    beside = beside or (tag not in ("html", "body", *MAIN) and _named_aside(names, outer.main))
+    path = f"{outer.path}/{tag}" + (f".{re.sub('[0-9]+', '0', names)}" if names else "")  # ids often number the page
+    return Container(tag, path, outer.main or tag in MAIN, tag != "main" and (outer.aside or beside))
 
 
-def page_blocks(page: str) -> Iterator[tuple[Container, str]]:
-    """The containers and texts of a page in order; a container comes with an empty text when it opens."""
+def page_blocks(page: str) -> Iterator[tuple[Container, str, bool]]:
+    """The containers and texts of a page in order, and which are headings; a container comes with an empty text when it opens."""
     stack = [Container("", "", False, False)]
     named = None  # an open paragraph or the like with a class of its own
-    place, pieces, lower = 0, [], None
+    place, pieces, lower, heading = 0, [], None, False
 
     def block() -> str:
         text = " ".join("".join(pieces).split())
@@ -91,21 +104,21 @@ def page_blocks(page: str) -> Iterator[tuple[Container, str]]:
                 place = len(page) if end < 0 else page.find(">", end) + 1 or len(page)
         elif name in BLOCKS or name == "button":
             if text := block():
-                yield named or stack[-1], text
-            named = None
+                yield named or stack[-1], text, heading
+            named, heading = None, name in HEADINGS and not tag[1]
             if name in CONTAINERS and tag[1]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
                 del stack[depth or len(stack):]
             elif name in CONTAINERS:
                 stack.append(_opened(stack[-1], name, tag[3]))
-                yield stack[-1], ""
+                yield stack[-1], "", False
             elif not tag[1] and NAMES.search(tag[3]):
                 named = _opened(stack[-1], name, tag[3])
-                yield named, ""
+                yield named, "", False
         elif name in ("br", "td", "th", "img"):
             pieces.append(" ")
     if text := block():
-        yield named or stack[-1], text
+        yield named or stack[-1], text, heading
 
 
 def _token(path: str, text: str = "") -> int:
@@ -118,7 +131,7 @@ def page_tokens(page: str) -> list[tuple[int, int, int, str | None, int]]:
     What lies beside the text is never main, so it is left out.
     """
     found: Counter = Counter()
-    for container, text in page_blocks(page):
+    for container, text, _ in page_blocks(page):
         if not container.aside:
             found[container.path, text] += 1
     within = {path: _token(path) for path, _ in found}
@@ -132,11 +145,15 @@ def main_text(page: str, slots: list[str] | None, template: set[str]) -> str:
     Where there is neither, all that is not beside the text counts. Within a
     slot nothing is dropped: articles of a host may share passages.
     """
-    blocks = [(container, text) for container, text in page_blocks(page) if text and not container.aside]
-    varying = [(container, text) for container, text in blocks if container.path not in template]
+    blocks = [block for block in page_blocks(page) if block[1] and not block[0].aside]
+    varying, pending = [], []
+    for block in blocks:
+        if block[0].path not in template:
+            varying += [*pending, block]
+        pending = [block] if block[2] and block[0].main and block[0].path in template else []
     under = tuple(f"{slot}/" for slot in slots or ())
-    chosen = [text for container, text in varying if container.main or f"{container.path}/".startswith(under)]
-    return "\n".join(chosen or [text for _, text in varying] or [text for container, text in blocks if container.main])
+    chosen = [text for container, text, _ in varying if container.main or f"{container.path}/".startswith(under)]
+    return "\n".join(chosen or [text for _, text, _ in varying] or [text for container, text, _ in blocks if container.main])
 
 
 def host_of(url: str) -> F.Column:
@@ -188,8 +205,9 @@ def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url", in
     Null and empty pages have an empty text. Pages without a host share one
     template. Repeated rows stay. A column with the name ``into`` is replaced.
     """
+    host, template = free_name(pages, "template_host"), free_name(pages, "template")
     templates = stored(host_templates(pages, page, url), "page-templates").select(
-        F.col("host").alias("_template_host"), F.struct("slots", "template").alias("_template"))
+        F.col("host").alias(host), F.struct("slots", "template").alias(template))
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -197,8 +215,8 @@ def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url", in
             yield pa.array([main_text(value.as_py() or "", *_slots_and_template(of.as_py()))
                             for value, of in zip(column, found)], pa.string())
 
-    joined = pages.join(templates, host_of(url) == F.col("_template_host"), "left")
-    return joined.withColumn(into, extract(F.col(page), F.col("_template"))).drop("_template_host", "_template")
+    joined = pages.join(templates, host_of(url) == F.col(host), "left")
+    return joined.withColumn(into, extract(F.col(page), F.col(template))).drop(host, template)
 
 
 def _slots_and_template(found: dict | None) -> tuple[list[str] | None, set[str]]:

@@ -40,6 +40,27 @@ def test_templates_decide_within_and_beside_articles(spark):
         i: "Always the same" for i in range(10, 15)}
 
 
+STORY = "<p>The story {0} goes on and on</p>"
+WANTED = "The story {0} goes on and on"
+
+
+@pytest.mark.parametrize("page, wanted", [
+    ("<div class='site-content with-sidebar'><article>" + STORY + "</article><div class=sidebar>Post {0}</div></div>", WANTED),
+    ("<div class='post comments-open'>" + STORY + "</div><div class=comments><p>Nice {0}!</p></div>", WANTED),
+    ("<div class=widget><main>" + STORY + "</main></div>", WANTED),
+    ("<article><header class=entry-header><h1>Title {0}</h1></header>" + STORY + "</article>", "Title {0}\n" + WANTED),
+    ("<article><div class=a><h2>Summary</h2></div>" + STORY + "<div class=b><h3>More</h3></div></article>", "Summary\n" + WANTED),
+    ("<article><p title='a > b'>Body {0}</p><a href=x>y</a></article>", "Body {0}\ny"),
+    ("<article><div id='post-{0}'><div class=zz>Pass it on</div>" + STORY + "</div></article>", WANTED)])
+def test_hints_never_cost_the_article(spark, page, wanted):
+    """Made-up pages of one host whose class names, headings, quotes and numbered ids could mislead."""
+    rows = [(i, f"http://h.example.com/{i}", page.format(i), "x") for i in range(5)]
+    pages = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string, _template string")
+    found = page_text.extract_main_text(pages).collect()
+    assert len(found) == 6 and {(row.page_id, row.text) for row in found} == {(i, wanted.format(i)) for i in range(5)}
+    assert found[0]._template == "x"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: random ones, a crowd, pairs and a chain of near copies, and unusable ones."""
