@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import checkpointed, read_folder_table, stored
+from ordermart.llm.frames import checkpointed, free_name, read_folder_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 STRETCHES = 1024
@@ -130,9 +130,9 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that share an id are one document here; each is taken as often as the
     first of them.
     """
+    key, positions, position = (free_name(docs, name) for name in ("mix_id", "mix_positions", "mix_position"))
     placed = training_positions(docs).filter(F.size("positions") > 0)
     taken = stored(placed.groupBy("doc_id").agg(F.min_by("positions", F.col("positions")[0]).alias("positions"))
-                   .withColumnsRenamed({"doc_id": "_mix_id", "positions": "_mix_positions"}), "mix-positions")
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_mix_id")))
-    return (rows.select(*docs.columns, F.explode("_mix_positions").alias("_mix_position"))
-            .orderBy("_mix_position").drop("_mix_position"))
+                   .withColumnsRenamed({"doc_id": key, "positions": positions}), "mix-positions")
+    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key)))
+    return rows.select(*docs.columns, F.explode(positions).alias(position)).orderBy(position).drop(position)

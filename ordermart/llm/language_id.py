@@ -23,6 +23,7 @@ from ordermart.llm.frames import free_name, held_out, read_folder_table, trainin
 UNKNOWN = "und"
 WIDTH = 4096
 LEAST_SCORE = 0.5
+LEAST_JUDGED = 40  # characters; what a shorter text scores says little
 SCHEMA = "lang string, score double"
 
 # Language families by ISO 639-1 code. A language not listed is a family of its own.
@@ -199,7 +200,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Dropped are texts without a letter, and those that the model places with a
     score under ``LEAST_SCORE``: they are about as unlike one language as the
-    next. Where no document has a declared language nothing can be learned, and
+    next. Texts under ``LEAST_JUDGED`` characters stay if they have a letter, as
+    a word or two may belong to several languages. Repeated rows stay. Where no document has a declared language nothing can be learned, and
     every text with a letter stays.
     """
     model = train(docs)
@@ -207,4 +209,5 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
         return docs.filter(has_letter(F.col("text")))
     found = free_name(docs, "language")
     return (docs.withColumn(found, language_of(model, F.col("text")))
-            .filter((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= LEAST_SCORE)).drop(found))
+            .filter((F.col(found)["lang"] != UNKNOWN)
+                    & ((F.col(found)["score"] >= LEAST_SCORE) | (F.length("text") < LEAST_JUDGED))).drop(found))

@@ -50,9 +50,9 @@ def test_texts_without_a_language_go(spark):
     """Made-up texts. Without declared languages all with letters stay; with them, those like no language go."""
     words = {"en": "the house and the garden with", "fr": "la maison et le jardin avec", "pl": "dom oraz ogród przy szkole"}
     rows = [(f"{lang}{i}", f"{text} {i}", lang) for lang, text in words.items() for i in range(20)]
-    docs = spark.createDataFrame([*rows, ("noise", "zq9x7kj5vw3", None), ("digits", "12 34", None)],
+    docs = spark.createDataFrame([*rows, ("noise", "zq9x7kj5vw3" * 6, None), ("short", "zq9x7kj", None), ("digits", "12 34", None)],
                                  "doc_id string, text string, lang string")
-    clean = {row[0] for row in rows}
+    clean = {row[0] for row in rows} | {"short"}
     kept = language_id.keep_identified(spark, docs, "")
     assert {row.doc_id for row in kept.collect()} == clean
     kept = language_id.keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
@@ -232,3 +232,11 @@ def test_licence_passages(spark):
     assert [(row.doc_id, row.licence) for row in sorted(found)] == [
         (1, "MIT"), (2, "CC-BY-NC-4.0"), (3, "BSD-3-Clause"), (7, "Apache-2.0"), (7, "GPL-3.0")]
     assert next(row for row in found if row.doc_id == 3).first_word in range(4990, 5011)
+
+
+def test_the_mix_keeps_columns_of_any_name(spark):
+    """Made-up documents with a column named like one that the mix adds while it works."""
+    docs = spark.createDataFrame([(i, "some words here", f"s{i % 3}", "mine") for i in range(30)],
+                                 "doc_id long, text string, source string, _mix_position string")
+    mixed = curriculum.mix_in_training_order(spark, docs, "")
+    assert mixed.columns == docs.columns and {row._mix_position for row in mixed.collect()} == {"mine"}
