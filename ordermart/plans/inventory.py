@@ -18,6 +18,7 @@ from ordermart.functions.codes import whole_number
 from ordermart.functions.dates import date_key, month_start, month_text
 from ordermart.operators.asof import asof_next_expiry
 from ordermart.operators.keys import fact_key
+from ordermart.operators.layout import interleaved
 from ordermart.operators.running import running_sum
 from ordermart.operators.slicing import unexpired
 from ordermart.schemas import INVENTORY_ITEM_DETAIL_FACT, conform
@@ -212,23 +213,23 @@ def fact_with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("effective_month", month_start("effective_date"))
 
 
-def write_clustered(df: DataFrame, path: str, month_col: str, cluster_cols: list[str],
-                    partitions: int | None = None, max_records_per_file: int = 1_000_000) -> None:
-    """Write a fact partitioned by month and sorted within files by ``cluster_cols``.
+def write_clustered(df: DataFrame, path: str, month_col: str, filter_cols: list[str], sort_cols: list[str],
+                    rows_per_file: int = 1_000_000) -> None:
+    """Write a fact partitioned by month, laid out for filters on any of ``filter_cols``, sorted within files.
 
-    Range partitioning on (month, cluster columns, grain) gives each task a
-    contiguous slice, so a month is written as a few files and a hot item is
-    cut across several tasks instead of one; ``maxRecordsPerFile`` bounds any
-    file that remains. Writing only some months' rows replaces just those
-    month folders (dynamic partition overwrite), inside a table folder the
-    caller owns.
+    A space-filling order over the filter columns decides which rows share a
+    file, so each file spans a narrow range of every one of them and a filter
+    on any skips most files. Tasks hold about ``rows_per_file`` rows of that
+    order, whatever the table's size, and a hot item is cut across several.
+    Writing only some months' rows replaces just those month folders (dynamic
+    partition overwrite), inside a table folder the caller owns.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    laid_out = df.repartitionByRange(n, month_col, *cluster_cols) \
-        .sortWithinPartitions(month_col, *cluster_cols)
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .option("maxRecordsPerFile", max_records_per_file) \
-        .partitionBy(month_col).parquet(path)
+    place = interleaved(df, filter_cols)
+    files = -(-df.count() // rows_per_file) or 1
+    (df.withColumn("_place", place).repartitionByRange(files, month_col, "_place", *sort_cols)
+     .sortWithinPartitions(month_col, *sort_cols).drop("_place")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
+     .partitionBy(month_col).parquet(path))
 
 
 # Jobs over a folder of source tables.
@@ -258,16 +259,16 @@ PARTITIONED_COLUMNS = [ITEM, SEQ, "facility_id", "product_id", "effective_date",
 def write_inventory_fact_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the movement fact by month, rewrite one month in place, and read the table back."""
     ensure_utc(spark)
-    fact = fact_with_month(inventory_fact_frame(Sources(spark, folder)))
+    fact = write_table(fact_with_month(inventory_fact_frame(Sources(spark, folder))), "inventory_item_detail_fact")
     path = run_folder(spark, "inventory_item_detail_fact_by_month")
-    cluster = ["facility_id", "product_id", ITEM, SEQ]
-    write_clustered(fact, path, "effective_month", cluster)
+    filters, order = ["effective_date", "facility_id", "product_id", "order_id"], ["facility_id", "product_id", ITEM, SEQ]
+    write_clustered(fact, path, "effective_month", filters, order)
     stored = spark.read.parquet(path)
     one_month = stored.select("effective_month").filter(F.col("effective_month").isNotNull()) \
         .agg(F.min("effective_month")).first()[0]
     if one_month is not None:
         rebuilt = fact.filter(F.col("effective_month") == F.lit(one_month))
-        write_clustered(rebuilt, path, "effective_month", cluster)
+        write_clustered(rebuilt, path, "effective_month", filters, order)
     return spark.read.parquet(path).select(*PARTITIONED_COLUMNS)
 
 
