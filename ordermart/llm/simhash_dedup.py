@@ -1,15 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
-Two fingerprints within the radius differ, in one of their halves, by at most
-half the radius. So each half meets in the middle: one side emits every
-variant of the half within a part of that distance, the other side within the
-rest, and equal variants meet in the same place of a shuffle. Whatever meets
-is verified on all 64 bits.
+Fingerprints meet in the middle: each emits every variant within half the
+radius, and two whose distance is at most the radius share a variant. An odd
+radius leaves one bit over. Then a third of the bits is blanked at a time: one
+of the differing bits lies in some third, so without it the rest meets in the
+middle. Equal variants come together in one shuffle, and whatever meets is
+verified on all 64 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -52,29 +53,33 @@ def fingerprint_of(text: Column, shingle: int = 3) -> Column:
     return compute(text)
 
 
-def _masks(radius: int, width: int = 32) -> list[int]:
-    return [sum(1 << bit for bit in bits) for count in range(radius + 1) for bits in combinations(range(width), count)]
+def _signed(bits: Iterable[int]) -> int:
+    """The signed 64-bit number in which just these bits are set."""
+    number = sum(1 << bit for bit in bits)
+    return number - (1 << 64) if number >> 63 else number
 
 
-def _variants(prints: DataFrame, radius: int, name: str) -> DataFrame:
-    """Each half of each fingerprint with up to ``radius`` bits flipped; the half's number is kept apart."""
-    masks = F.explode(F.lit(_masks(radius)).cast("array<bigint>"))
-    low = F.col("print").bitwiseAND(F.lit(0xFFFFFFFF))
-    high = F.shiftrightunsigned("print", 32)
-    halves = prints.select(F.col("print").alias(name), F.explode(F.array(
-        F.struct(F.lit(0).alias("half"), low.alias("bits")), F.struct(F.lit(1).alias("half"), high.alias("bits"))
-    )).alias("part"))
-    flipped = halves.select(name, "part", masks.alias("mask"))
-    return flipped.select(name, (F.col("part.bits").bitwiseXOR(F.col("mask")) * 2 + F.col("part.half")).alias("variant"))
+def _variants(prints: DataFrame, max_bits: int, name: str) -> DataFrame:
+    """Each fingerprint with up to half of ``max_bits`` bits flipped, whole or with a third blanked at a time."""
+    views = []
+    for blank in (range(21), range(21, 42), range(42, 64)) if max_bits % 2 else (range(0),):
+        seen = [bit for bit in range(64) if bit not in blank]
+        flips = [_signed(bits) for count in range(max_bits // 2 + 1) for bits in combinations(seen, count)]
+        views.append(F.struct(F.lit(_signed(seen)).cast("bigint").alias("seen"),
+                              F.lit(flips).cast("array<bigint>").alias("flips")))
+    viewed = prints.select("print", F.inline(F.array(*views)))
+    return viewed.select("print", "seen", F.explode("flips").alias("flip")).select(
+        F.col("print").alias(name), F.col("print").bitwiseAND(F.col("seen")).bitwiseXOR(F.col("flip")).alias("variant"))
 
 
 def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints (column ``print``) that differ in at most ``max_bits`` bits."""
-    reach = max_bits // 2
-    near = _variants(prints, reach // 2, "a")
-    far = _variants(prints, reach - reach // 2, "b")
-    return (near.join(far, "variant")
-            .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    """Pairs ``a`` < ``b`` of distinct fingerprints (column ``print``) that differ in at most ``max_bits`` bits.
+
+    The variants are many times the fingerprints, which Spark's size estimate
+    does not see, so the join is told to sort and merge rather than broadcast.
+    """
+    met = _variants(prints, max_bits, "a").join(_variants(prints, max_bits, "b").hint("merge"), "variant")
+    return (met.filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b").distinct())
 
 
@@ -89,7 +94,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     null component. Repeated rows stay.
     """
     prints = checkpointed(docs.select(F.col(key).alias("key"), fingerprint_of(F.col(text), shingle).alias("print")))
-    distinct = checkpointed(prints.groupBy("print").agg(F.min("key").alias("first")))
+    distinct = stored(prints.groupBy("print").agg(F.min("key").alias("first")), "fingerprints")
     linked = connected_components(close_pairs(distinct.select("print"), max_bits)).select(
         F.col("node").alias("print"), F.col("component").alias("root"))
     of = distinct.join(linked, "print", "left").withColumn("root", F.coalesce("root", "print"))
