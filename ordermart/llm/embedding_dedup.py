@@ -4,8 +4,8 @@ Every vector keeps a list of its nearest neighbours found so far. Lists start
 from vectors that lie next to each other in several random orders, and improve
 by comparing the neighbours of a vector with one another. A list full of
 near-duplicates is enlarged, so that it still leads elsewhere. After each turn
-an audit compares some vectors with all others and tells how many of those with
-links miss one. If too many still do in the end, all vectors are compared.
+an audit compares a sample with all other vectors and tells how many of those
+with links miss one. If too many still do in the end, all vectors are compared.
 Within the groups that the links form, links are counted exactly.
 """
 
@@ -30,6 +30,7 @@ ORDERS = 6
 SLICE = 8192
 PORTION = 1 << 20  # numbers in the vectors that an audit compares with all others at a time
 AUDITED = 1000
+PORTIONS = 16
 
 
 def _pairs(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
@@ -140,11 +141,13 @@ def missing_links(rows: DataFrame, groups: DataFrame, threshold: float,
     """The share of linked vectors whose links all lie within their group, and the links ``a``, ``b`` between groups.
 
     Vectors are compared with all others, a portion at a time, until ``enough``
-    of them have links. Of a large group only the first vector is asked at the
-    start, so that it does not speak for the small ones. Where links are rare,
-    or without ``enough``, all are compared: then no link is missing beside
-    those returned, and the share is 1. The largest group is never asked as a
-    whole, since a link that leaves it has its other end elsewhere.
+    of them have links or ``PORTIONS`` portions were asked, so that the work of
+    an audit grows with the table and not with its square. Of a large group
+    only the first vector is asked at the start, so that it does not speak for
+    the small ones. Without ``enough``, or on a table of few portions, all are
+    compared: then no link is missing beside those returned, and the share is
+    1. The largest group is never asked as a whole, since a link that leaves it
+    has its other end elsewhere.
     """
     labelled = checkpointed(rows.join(groups, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"), "vector"))
@@ -153,7 +156,7 @@ def missing_links(rows: DataFrame, groups: DataFrame, threshold: float,
     large = [row["component"] for row in sizes.collect()]
     others = F.col("component").isin(large) & (F.col("id") != F.col("component"))
     portion = max(PORTION // (width or 1), 1)
-    linked = whole = 0
+    linked = whole = asked_portions = 0
     between = []
     for asked in (~others, others & ~F.col("component").isin(large[:1])):
         pool = labelled.filter(asked)
@@ -166,9 +169,9 @@ def missing_links(rows: DataFrame, groups: DataFrame, threshold: float,
             between.append(found.filter("id is null").select("a", "b"))
             seen = found.filter("id is not null").groupBy("id").agg(F.bool_or("missing").alias("missing")).agg(
                 F.count("*"), F.count_if(~F.col("missing"))).first()
-            linked, whole = linked + seen[0], whole + seen[1]
-            if enough and linked >= enough:
-                return whole / linked, reduce(DataFrame.union, between)
+            linked, whole, asked_portions = linked + seen[0], whole + seen[1], asked_portions + 1
+            if enough and (linked >= enough or asked_portions == PORTIONS):
+                return whole / linked if linked else 1.0, reduce(DataFrame.union, between)
     return 1.0, reduce(DataFrame.union, between, groups.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
 
 
