@@ -10,6 +10,7 @@ whole licence text goes before the notices it quotes.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -117,9 +118,15 @@ TEMPLATES = (
 
 
 def whole_texts() -> list[tuple[str, str]]:
-    """Identifiers and full texts of the licences whose text comes with the package."""
-    return [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
-            for file in sorted(files("ordermart.llm").joinpath("licence_texts").iterdir(), key=lambda file: file.name)]
+    """Identifiers and full texts of the licences whose text comes with the package.
+
+    The Affero licence shares nearly all its wording with version 3 of the
+    General Public License, so it is recognised by that text under its own name.
+    """
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8")
+             for file in files("ordermart.llm").joinpath("licence_texts").iterdir()}
+    texts["AGPL-3.0"] = re.sub(r"GNU(?=\s+General Public License)", "GNU Affero", texts["GPL-3.0"], flags=re.IGNORECASE)
+    return sorted(texts.items())
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
