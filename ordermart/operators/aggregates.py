@@ -7,9 +7,9 @@ a map-side partial step: hot keys are combined before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,11 @@ def status_milestones(history: DataFrame, keys: Sequence[str], milestones: Mappi
 def any_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with at least one non-null value among ``columns``."""
     return df.dropna(how="all", subset=list(columns))
+
+
+def list_total(entries: Column | str, amount: Callable[[Column], Column]) -> Column:
+    """The sum of an amount over a list within its row; nulls and missing lists count as 0."""
+    kind = "decimal(38,6)"
+    zero = F.lit(0).cast(kind)
+    return F.coalesce(F.aggregate(
+        entries, zero, lambda total, entry: (total + F.coalesce(amount(entry).cast(kind), zero)).cast(kind)), zero)

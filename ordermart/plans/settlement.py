@@ -8,12 +8,11 @@ joined to orders. Missing amounts count as 0, and months are UTC.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_text
+from ordermart.operators.aggregates import list_total
 from ordermart.operators.combine import union_branches
 from ordermart.plans.adjustments import item_adjustment_sums, order_shipping_charges
 from ordermart.plans.dimensions import PRODUCT_VARIANT, STANDARD_FEATURE
@@ -29,13 +28,6 @@ MONEY = "decimal(38,4)"
 RETURNED = "RETURN_COMPLETED"
 
 
-def _total(entries: Column | str, amount: Callable[[Column], Column]) -> Column:
-    """The sum of an amount over a list; nulls and missing lists count as 0."""
-    zero = F.lit(0).cast(QTY)
-    return F.coalesce(F.aggregate(
-        entries, zero, lambda total, entry: (total + F.coalesce(amount(entry).cast(QTY), zero)).cast(QTY)), zero)
-
-
 def _summed(column: str, kind: str = QTY) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
 
@@ -48,10 +40,10 @@ def refund_reconciliation(return_header: DataFrame) -> DataFrame:
         (entry["return_item_seq_id"] == HEADER_SEQ) | F.array_contains(named, entry["return_item_seq_id"])))
     payments = F.array_distinct(F.transform("return_item_response", lambda entry: entry["order_payment_preference"]))
     paid = F.filter(payments, lambda payment: payment["status_id"] == PAYMENT_REFUNDED)
-    owed = _total(items, lambda item: item["return_price"] * item["return_quantity"]) + _total(
+    owed = list_total(items, lambda item: item["return_price"] * item["return_quantity"]) + list_total(
         due, lambda entry: entry["amount"])
     return return_header.filter(F.col("status_id") == RETURNED).select(
-        "return_id", owed.cast(QTY).alias("owed"), _total(paid, lambda payment: payment["max_amount"]).alias("refunded")
+        "return_id", owed.cast(QTY).alias("owed"), list_total(paid, lambda payment: payment["max_amount"]).alias("refunded")
     ).withColumn("difference", (F.col("refunded") - F.col("owed")).cast(QTY)).filter("difference != 0")
 
 
@@ -83,7 +75,7 @@ def shipping_cost_recovery_by_month(order_header: DataFrame, order_adjustment: D
     parcels = shipment.filter(F.col("status_id") == SHIPPED).select(
         F.explode(F.array_distinct(F.col("order_shipment")["order_id"])).alias("order_id"),
         F.array_min(F.transform(sent, lambda event: event["status_date"])).alias("shipped_at"),
-        _total("shipment_route_segment", lambda segment: segment["actual_cost"]).alias("carrier_cost"))
+        list_total("shipment_route_segment", lambda segment: segment["actual_cost"]).alias("carrier_cost"))
     by_order = parcels.groupBy("order_id").agg(F.min("shipped_at").alias("shipped_at"), _summed("carrier_cost"))
     orders = sales_orders(order_header).select("order_id", "sales_channel_enum_id").join(by_order, "order_id").join(
         order_shipping_charges(order_adjustment), "order_id", "left").fillna(0, ["shipping_charges"])
@@ -148,7 +140,7 @@ def net_sales_by_store_month(order_header: DataFrame, order_item: DataFrame, ord
         F.col("item.status_id") == RETURNED).select(
         F.col("item.order_id").alias("order_id"),
         month_text(F.array_max(F.transform(at, lambda event: event["status_datetime"]))).alias("month"),
-        (goods + _total(discounts, lambda entry: entry["amount"])).cast(QTY).alias("returned_sales"))
+        (goods + list_total(discounts, lambda entry: entry["amount"])).cast(QTY).alias("returned_sales"))
     credits = return_header.select(month_text("entry_date").alias("month"), F.inline("return_adjustment")).filter(
         F.col("return_adjustment_type_id") == APPEASEMENT).select(
         "order_id", "month", F.col("amount").alias("appeasements"))
