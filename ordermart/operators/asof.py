@@ -6,74 +6,45 @@ open one (null end), else nothing. Versions sharing an end, and several open
 versions, are reduced to the smallest value, nulls last. An event with a null
 time sees only open versions.
 
-Plan, built to survive a key that holds a large share of all events:
-
-* one aggregation over the versions gives, per key, the first end with its
-  value, the last end and the open value; events join it many-to-one;
-* the remaining versions become half-open intervals ``[previous end, end)``
-  that are copied into every month they touch, and events inside the version
-  chain join them on key *and* month. A hot key is thereby spread over its
-  months instead of landing in one task, and each event meets only the few
-  intervals of its own month rather than every version of its key.
-
-The per-key aggregate is written out first. Its size is then known, so Spark
-broadcasts it when small; when it is large, both sides of the join come
-straight from a shuffle, and adaptive execution can split a hot key.
+The versions of a key become one sorted list, which events join many-to-one and
+search by halving. Events are shuffled once, each gives one row, and a long
+history costs a few more steps. The lists are written out first. Their size is
+then known, so Spark broadcasts them when small; when they are large, both sides
+of the join come straight from a shuffle, and adaptive execution can split a key
+that holds a large share of all events.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.sources.tables import write_table
 
 
+def _ends_passed(chain: str, time: Column) -> Column:
+    """How many of the versions in ``chain``, sorted by end, have ended at ``time``."""
+    def step(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(F.col(chain), further - 1)["end"] <= time, further).otherwise(passed)
+
+    highest = F.floor(F.log2(F.array_size(chain) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0), F.lit(-1)), F.lit(0), step)
+
+
 def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str],
                      event_time: str, thru: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the value of the version in force after each event."""
     keys = list(keys)
-    v = versions.select(*keys, thru, value)
-    for k in keys:
-        v = v.filter(F.col(k).isNotNull())
-
-    ranked = F.struct(F.col(thru).alias("end"), F.col(value).isNull().alias("null_value"),
-                      F.col(value).alias("v"))
-    summary = v.groupBy(*keys).agg(
-        F.min(F.when(F.col(thru).isNotNull(), ranked)).alias("_first"),
-        F.max(thru).alias("_last_end"),
-        F.min(F.when(F.col(thru).isNull(), F.col(value))).alias("_open_v"),
-    ).select(*keys, F.col("_first.end").alias("_first_end"), F.col("_first.v").alias("_first_v"),
-             "_last_end", "_open_v")
-    summary = write_table(summary, "version-summary")
-
-    ended = v.filter(F.col(thru).isNotNull()).groupBy(*keys, thru).agg(F.min(value).alias("_iv"))
-    chain = Window.partitionBy(*keys).orderBy(thru)
-    intervals = (
-        ended.withColumn("_lo", F.lag(thru).over(chain))
-        .filter(F.col("_lo").isNotNull())
-        .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                "_lo", F.col(thru).alias("_hi"), "_iv",
-                F.explode(F.sequence(F.trunc(F.to_date("_lo"), "MM"), F.trunc(F.to_date(thru), "MM"),
-                                     F.expr("INTERVAL 1 MONTH"))).alias("_ibucket"))
-    )
-
-    t = F.col(event_time)
-    with_summary = events.join(summary, on=keys, how="left").withColumn(
-        "_bucket", F.trunc(F.to_date(t), "MM"))
-    cond = [with_summary[k] == intervals[f"_k{i}"] for i, k in enumerate(keys)]
-    cond += [with_summary["_bucket"] == intervals["_ibucket"],
-             intervals["_lo"] <= t, t < intervals["_hi"]]
-    joined = with_summary.join(intervals, on=cond, how="left")
-
-    chosen = (
-        F.when(t.isNull(), F.col("_open_v"))
-        .when(F.col("_first_end").isNull() | (t >= F.col("_last_end")), F.col("_open_v"))
-        .when(t < F.col("_first_end"), F.col("_first_v"))
-        .otherwise(F.col("_iv"))
-    )
-    drop = ["_first_end", "_first_v", "_last_end", "_open_v", "_lo", "_hi", "_iv", "_bucket", "_ibucket"]
-    drop += [f"_k{i}" for i in range(len(keys))]
-    return joined.withColumn(out, chosen).drop(*drop)
+    ends = versions.dropna(subset=keys).groupBy(*keys, F.col(thru).alias("_end")).agg(F.min(value).alias("_value"))
+    ended = F.when(F.col("_end").isNotNull(), F.struct(F.col("_end").alias("end"), F.col("_value").alias("value")))
+    chains = write_table(ends.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(ended)).alias("_chain"),
+        F.max(F.when(F.col("_end").isNull(), F.col("_value"))).alias("_open")), "version-chains")
+    time = F.col(event_time)
+    following = F.when(time.isNotNull(), F.get("_chain", _ends_passed("_chain", time)))
+    return events.join(chains, keys, "left").withColumn("_next", following).withColumn(
+        out, F.when(F.col("_next").isNotNull(), F.col("_next.value")).otherwise(F.col("_open"))
+    ).drop("_chain", "_open", "_next")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.codes import whole_number
 from ordermart.functions.dates import date_key, month_start, month_text
 from ordermart.operators.asof import asof_next_expiry
+from ordermart.operators.combine import union_branches
 from ordermart.operators.keys import fact_key
 from ordermart.operators.layout import interleaved
 from ordermart.operators.running import running_sum
@@ -56,14 +57,15 @@ def inventory_item_detail_fact(detail: DataFrame, inventory_item: DataFrame,
     source's ``last_*`` columns, not recomputed. The cost is the weighted
     average cost version in force after the movement (forward as-of lookup).
     Variance notes come from the count result of the same item and physical
-    inventory. Quantities become whole numbers; a fractional one fails the
+    inventory; only the few movements that name one are joined to them. Quantities become whole numbers; a fractional one fails the
     build rather than being truncated. Movements are unique by item and
     sequence, count results by item and physical inventory.
     """
-    moves = located_movements(detail, inventory_item)
     variance = inventory_item_variance.select(
         ITEM, "physical_inventory_id", F.col("change_by_user_login_id").alias("change_by_user_login"), "comments")
-    moves = moves.join(variance, on=[ITEM, "physical_inventory_id"], how="left")
+    counted = detail.filter(F.col("physical_inventory_id").isNotNull()).join(variance, [ITEM, "physical_inventory_id"], "left")
+    moves = union_branches(counted, detail.filter(F.col("physical_inventory_id").isNull()))
+    moves = located_movements(moves, inventory_item)
     costs = weighted_average_costs(product_average_cost)
     moves = asof_next_expiry(moves, costs, ["product_id", "facility_id"], "effective_date", "thru_date",
                              "average_cost", out="average_cost_post_event")

@@ -82,6 +82,19 @@ def test_hot_item_is_split_in_the_cost_lookup(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_cost_lookup_shuffles_the_events_once(spark):
+    events = spark.range(100).selectExpr("id % 7 AS k", "timestamp_seconds(id * 3600) AS t")
+    versions = spark.range(50).selectExpr("id % 7 AS k", "timestamp_seconds(id * 9000) AS thru", "id AS cost")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = asof_next_expiry(events, versions, ["k"], "t", "thru", "cost", "c")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # events and versions
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_hot_items_are_exact_shares(spark, folder):
     df = inv.approx_hot_inventory_items_job(spark, folder)
     want = duck_rows(folder, """
