@@ -37,7 +37,8 @@ QTY = "decimal(38,6)"
 
 
 def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schema=None,
-                max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, archive_dir: str | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files under ``folder`` whose names match ``glob``.
 
     A table may be one file or a folder of part files: name its own path as ``folder``.
@@ -53,6 +54,8 @@ def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
         .option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.parquet(folder)
@@ -129,16 +132,18 @@ def adjustment_fact_stream(status_stream: DataFrame, order_status: DataFrame, or
 
 
 def ingest_landing(spark: SparkSession, landing_folder: str, tables: LandedTables, checkpoint: str,
-                   archive_dir: str | None = None, files_per_batch: int = 8) -> DataFrame:
+                   archive_dir: str | None = None, bytes_per_batch: int = 256 << 20) -> DataFrame:
     """Load every landed file not yet processed, then return the agreement table.
 
     Landed files are Parquet files of line records (file name, line number,
     content type, line, arrival time), one per landed file. The checkpoint
     records which files were read, so a restart loads only new ones. The
-    latest version of a key wins whatever order files arrive in.
+    latest version of a key wins whatever order files arrive in. Each batch
+    rewrites parts of the tables, so batches are measured by the size of their
+    files and not by their number: many small files load together.
     """
     stream = read_stream(spark, landing_folder, schema=L.LANDED_SCHEMA,
-                         max_files_per_trigger=files_per_batch, archive_dir=archive_dir)
+                         max_bytes_per_trigger=bytes_per_batch, archive_dir=archive_dir)
     _run(stream, lambda batch, number: tables.load(batch, batch_name(checkpoint, number)), checkpoint).awaitTermination()
     return tables.agreements()
 

@@ -126,6 +126,19 @@ def test_landing_stream_restart_and_archive(spark, folder):
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
+def test_many_small_landed_files_load_in_one_batch(spark, tmp_path):
+    """Made-up files of one JSON line each."""
+    lines = spark.range(20).selectExpr(
+        "concat('f', id, '.json') AS file_name", "1L AS line_number", "'application/json' AS content_type",
+        """concat('{"entity_name": "order_sales_agreement", "PRIMARY_KEY": "', id, '"}') AS line""",
+        "timestamp_seconds(id) AS received_at")
+    lines.repartitionByRange(20, "received_at").write.parquet(f"{tmp_path}/landing")
+    assert len(list((tmp_path / "landing").glob("*.parquet"))) > 8
+    tables = landing_plans.LandedTables(spark, f"{tmp_path}/store")
+    assert streams.ingest_landing(spark, f"{tmp_path}/landing", tables, f"{tmp_path}/at").count() == 20
+    assert len(list((tmp_path / "store" / "files").glob("batch=*"))) == 1
+
+
 def test_new_checkpoint_and_part_files(spark, small, tmp_path):
     """Tables in folders of part files; a new checkpoint on a table that exists skips nothing."""
     for name in ("order_status", "order_adjustment", "inventory_item_detail"):
