@@ -10,15 +10,16 @@ an ordered pass over its rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.codes import whole_number
 from ordermart.functions.dates import date_key, month_start, month_text
 from ordermart.operators.asof import asof_next_expiry
 from ordermart.operators.combine import union_branches
-from ordermart.operators.keys import fact_key
+from ordermart.operators.keys import fact_key, grain_hash
 from ordermart.operators.layout import interleaved
 from ordermart.operators.running import running_sum
 from ordermart.operators.slicing import unexpired
@@ -216,7 +217,7 @@ def fact_with_month(fact: DataFrame) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, month_col: str, filter_cols: list[str], sort_cols: list[str],
-                    rows_per_file: int = 1_000_000) -> None:
+                    rows_per_file: int = 1_000_000, derived: Mapping[str, Column] | None = None) -> None:
     """Write a fact partitioned by month, laid out for filters on any of ``filter_cols``, sorted within files.
 
     A space-filling order over the filter columns decides which rows share a
@@ -224,13 +225,16 @@ def write_clustered(df: DataFrame, path: str, month_col: str, filter_cols: list[
     on any skips most files. Tasks hold about ``rows_per_file`` rows of that
     order, whatever the table's size, and a hot item is cut across several.
     Writing only some months' rows replaces just those month folders (dynamic
-    partition overwrite), inside a table folder the caller owns.
+    partition overwrite), inside a table folder the caller owns. ``derived``
+    columns follow from the others: they are added as rows are written, so that
+    long keys are not shuffled.
     """
     place = interleaved(df, filter_cols)
     files = -(-df.count() // rows_per_file) or 1
     (df.withColumn("_place", place).repartitionByRange(files, month_col, "_place", *sort_cols)
-     .sortWithinPartitions(month_col, *sort_cols).drop("_place")
+     .sortWithinPartitions(month_col, *sort_cols).drop("_place").withColumns(derived or {})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file)
+     .option("compression", "zstd")
      .partitionBy(month_col).parquet(path))
 
 
@@ -261,16 +265,18 @@ PARTITIONED_COLUMNS = [ITEM, SEQ, "facility_id", "product_id", "effective_date",
 def write_inventory_fact_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the movement fact by month, rewrite one month in place, and read the table back."""
     ensure_utc(spark)
-    fact = write_table(fact_with_month(inventory_fact_frame(Sources(spark, folder))), "inventory_item_detail_fact")
+    fact = fact_with_month(inventory_fact_frame(Sources(spark, folder))).drop("inventory_item_detail_fact_id")
+    fact = write_table(fact, "inventory_item_detail_fact")
+    key = {"inventory_item_detail_fact_id": grain_hash([ITEM, SEQ])}
     path = run_folder(spark, "inventory_item_detail_fact_by_month")
     filters, order = ["effective_date", "facility_id", "product_id", "order_id"], ["facility_id", "product_id", ITEM, SEQ]
-    write_clustered(fact, path, "effective_month", filters, order)
+    write_clustered(fact, path, "effective_month", filters, order, derived=key)
     stored = spark.read.parquet(path)
     one_month = stored.select("effective_month").filter(F.col("effective_month").isNotNull()) \
         .agg(F.min("effective_month")).first()[0]
     if one_month is not None:
         rebuilt = fact.filter(F.col("effective_month") == F.lit(one_month))
-        write_clustered(rebuilt, path, "effective_month", filters, order)
+        write_clustered(rebuilt, path, "effective_month", filters, order, derived=key)
     return spark.read.parquet(path).select(*PARTITIONED_COLUMNS)
 
 

@@ -26,3 +26,10 @@ def test_any_filter_skips_files(spark, tmp_path):
         ranges = [group.column(place).statistics for group in files]
         read = sum(r is None or not r.has_min_max or r.min <= wanted <= r.max for r in ranges)
         assert 0 < read < len(files) / 2, (name, read, len(files))
+
+
+def test_derived_columns_are_stored(spark, tmp_path):
+    df = spark.range(50).selectExpr("id AS n", "id % 2 AS month")
+    write_clustered(df, str(tmp_path / "t"), "month", ["n"], ["n"], derived={"twice": F.col("n") * 2})
+    found = spark.read.parquet(str(tmp_path / "t"))
+    assert spark_rows(found, ["n", "twice"]) == spark_rows(df.selectExpr("n", "n * 2 AS twice"))
