@@ -25,10 +25,11 @@ def products_bought_together(order_header: DataFrame, order_item: DataFrame) ->
 
     An order's lines meet once, by order id; counting its distinct products and
     pairing them both reuse that partitioning. Counts of best-selling pairs are
-    combined before they are shuffled.
+    combined before they are shuffled. Orders and products grow with the shop, so
+    no list of them is broadcast.
     """
     lines = order_item.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
-    baskets = lines.join(sales_orders(order_header).select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+    baskets = lines.join(sales_orders(order_header).select("order_id").hint("merge"), "order_id", "left_semi").groupBy("order_id").agg(
         F.array_sort(F.collect_set("product_id")).alias("products"))
     orders = baskets.agg(F.count("*")).scalar()
     each = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("orders"))
@@ -36,8 +37,8 @@ def products_bought_together(order_header: DataFrame, order_item: DataFrame) ->
     pairs = first.select("product_id_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias(
         "product_id_b")).groupBy("product_id_a", "product_id_b").agg(F.count("*").alias("orders_together"))
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return (pairs.join(each.toDF("product_id_a", "orders_a"), "product_id_a")
-            .join(each.toDF("product_id_b", "orders_b"), "product_id_b")
+    return (pairs.join(each.toDF("product_id_a", "orders_a").hint("merge"), "product_id_a")
+            .join(each.toDF("product_id_b", "orders_b").hint("merge"), "product_id_b")
             .select("product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * orders / chance).alias("lift")))
 

@@ -58,3 +58,9 @@ def test_costs_are_split_among_items_and_other_senders_counted(spark):
         "shipment_route_segment array<struct<origin_facility_id:string,actual_cost:double>>")
     found = shipping.carrier_cost_by_routing_strategy(changes, headers, shipments).collect()
     assert [tuple(row) for row in found] == [("g", "rule", 3, 2, 1, 7.0, 3.5)]
+
+
+def test_no_list_of_orders_or_products_is_broadcast(spark, small):
+    found = planning.products_bought_together_job(spark, small)
+    found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
