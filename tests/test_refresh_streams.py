@@ -139,6 +139,14 @@ def test_many_small_landed_files_load_in_one_batch(spark, tmp_path):
     assert len(list((tmp_path / "store" / "files").glob("batch=*"))) == 1
 
 
+def test_fulfillment_refresh_reads_order_tables_by_order(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(refresh, "refresh_fulfillment_fact", lambda fact, tables, hi: seen.append(tables))
+    refresh.refresh_fulfillment_fact_job(spark, small)
+    for name in ("order_item", "order_status", "order_adjustment"):
+        assert "hashpartitioning(order_id" in seen[0][name]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_checkpoint_and_part_files(spark, small, tmp_path):
     """Tables in folders of part files; a new checkpoint on a table that exists skips nothing."""
     for name in ("order_status", "order_adjustment", "inventory_item_detail"):
