@@ -34,17 +34,32 @@ def _ends_passed(chain: str, time: Column) -> Column:
     return F.aggregate(F.sequence(highest, F.lit(0), F.lit(-1)), F.lit(0), step)
 
 
-def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str],
-                     event_time: str, thru: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: the value of the version in force after each event."""
-    keys = list(keys)
-    ends = versions.dropna(subset=keys).groupBy(*keys, F.col(thru).alias("_end")).agg(F.min(value).alias("_value"))
+def version_chains(versions: DataFrame, keys: Sequence[str], thru: str, value: str) -> DataFrame:
+    """One row per key: its ended versions as a list sorted by end (``_chain``), and its open one (``_open``)."""
+    ends = versions.dropna(subset=list(keys)).groupBy(*keys, F.col(thru).alias("_end")).agg(F.min(value).alias("_value"))
     ended = F.when(F.col("_end").isNotNull(), F.struct(F.col("_end").alias("end"), F.col("_value").alias("value")))
-    chains = write_table(ends.groupBy(*keys).agg(
+    return ends.groupBy(*keys).agg(
         F.sort_array(F.collect_list(ended)).alias("_chain"),
-        F.max(F.when(F.col("_end").isNull(), F.col("_value"))).alias("_open")), "version-chains")
+        F.max(F.when(F.col("_end").isNull(), F.col("_value"))).alias("_open"))
+
+
+def chain_between(first: Column, last: Column) -> Column:
+    """The part of ``_chain`` that events from ``first`` to ``last`` can meet."""
+    passed = _ends_passed("_chain", first)
+    return F.slice("_chain", passed + 1, _ends_passed("_chain", last) - passed + 1)
+
+
+def with_version_in_force(events: DataFrame, event_time: str, out: str) -> DataFrame:
+    """Turn the ``_chain`` and ``_open`` of each event's key into ``out``, the value in force after the event."""
     time = F.col(event_time)
     following = F.when(time.isNotNull(), F.get("_chain", _ends_passed("_chain", time)))
-    return events.join(chains, keys, "left").withColumn("_next", following).withColumn(
+    return events.withColumn("_next", following).withColumn(
         out, F.when(F.col("_next").isNotNull(), F.col("_next.value")).otherwise(F.col("_open"))
     ).drop("_chain", "_open", "_next")
+
+
+def asof_next_expiry(events: DataFrame, versions: DataFrame, keys: Sequence[str],
+                     event_time: str, thru: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the value of the version in force after each event."""
+    chains = write_table(version_chains(versions, keys, thru, value), "version-chains")
+    return with_version_in_force(events.join(chains, list(keys), "left"), event_time, out)

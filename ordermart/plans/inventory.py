@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.codes import whole_number
 from ordermart.functions.dates import date_key, month_start, month_text
-from ordermart.operators.asof import asof_next_expiry
+from ordermart.operators.asof import asof_next_expiry, chain_between, version_chains, with_version_in_force
 from ordermart.operators.combine import union_branches
 from ordermart.operators.keys import fact_key, grain_hash
 from ordermart.operators.layout import interleaved
@@ -49,6 +49,20 @@ def located_movements(detail: DataFrame, inventory_item: DataFrame) -> DataFrame
     return detail.join(items, on=ITEM, how="inner")
 
 
+def item_costs(detail: DataFrame, inventory_item: DataFrame, product_average_cost: DataFrame) -> DataFrame:
+    """Product, facility and cost versions of each item that moved, so that movements need one join for all three.
+
+    An item keeps only the versions that its own movements can meet. Many short-lived
+    items of one product therefore do not each repeat its whole cost history.
+    """
+    pair = ["product_id", "facility_id"]
+    moved = detail.groupBy(ITEM).agg(F.min("effective_date").alias("_first"), F.max("effective_date").alias("_last"))
+    chains = version_chains(weighted_average_costs(product_average_cost), pair, "thru_date", "average_cost")
+    items = inventory_item.select(ITEM, *pair).join(moved, ITEM).join(chains, pair, "left")
+    return write_table(items.select(ITEM, *pair, chain_between(F.col("_first"), F.col("_last")).alias("_chain"), "_open"),
+                       "item-costs")
+
+
 def inventory_item_detail_fact(detail: DataFrame, inventory_item: DataFrame,
                                product_average_cost: DataFrame,
                                inventory_item_variance: DataFrame) -> DataFrame:
@@ -66,10 +80,8 @@ def inventory_item_detail_fact(detail: DataFrame, inventory_item: DataFrame,
         ITEM, "physical_inventory_id", F.col("change_by_user_login_id").alias("change_by_user_login"), "comments")
     counted = detail.filter(F.col("physical_inventory_id").isNotNull()).join(variance, [ITEM, "physical_inventory_id"], "left")
     moves = union_branches(counted, detail.filter(F.col("physical_inventory_id").isNull()))
-    moves = located_movements(moves, inventory_item)
-    costs = weighted_average_costs(product_average_cost)
-    moves = asof_next_expiry(moves, costs, ["product_id", "facility_id"], "effective_date", "thru_date",
-                             "average_cost", out="average_cost_post_event")
+    moves = with_version_in_force(moves.join(item_costs(detail, inventory_item, product_average_cost), ITEM),
+                                  "effective_date", out="average_cost_post_event")
     shaped = moves.select(
         "*",
         date_key("effective_date").alias("effective_date_dim_id"),

@@ -95,6 +95,21 @@ def test_cost_lookup_shuffles_the_events_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_movements_get_item_and_cost_in_one_join(spark, folder):
+    src, columns = Sources(spark, folder), [inv.ITEM, inv.SEQ, "product_id", "facility_id", "average_cost_post_event"]
+    want = asof_next_expiry(inv.located_movements(src.inventory_item_detail, src.inventory_item),
+                            inv.weighted_average_costs(src.product_average_cost), ["product_id", "facility_id"],
+                            "effective_date", "thru_date", "average_cost", "average_cost_post_event")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        fact = inv.inventory_fact_frame(src)
+        assert "hashpartitioning(product_id" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert spark_rows(fact.select(columns)) == spark_rows(want.select(columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_hot_items_are_exact_shares(spark, folder):
     df = inv.approx_hot_inventory_items_job(spark, folder)
     want = duck_rows(folder, """
