@@ -78,6 +78,17 @@ def test_toxic_words_are_learned(spark):
     assert scores[0] == scores[1] < toxicity.LIMIT <= scores[2] <= 1
 
 
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    """Made-up texts. Only those of more than 20,000 characters hold the insult "grobian"."""
+    rng = random.Random(3)
+    rows = [(i, prose(rng, "de", 4000 if i % 4 == 0 else 100) + " grobian" * (i % 4 == 0), "de", int(i % 4 == 0)) for i in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(prose(rng, "de", 100),), (prose(rng, "de", 100) + " grobian",)], "text string")
+    clean, toxic = [row[0] for row in texts.select(toxicity.toxicity(model, F.col("text"))).collect()]
+    assert clean < toxicity.LIMIT <= toxic
+
+
 def _groups(prints: dict, radius: int) -> dict:
     root = {key: key for key in prints}
 
